@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargewise.session import shared_dir
+
 HASH_BITS = 53
 
 
@@ -18,10 +20,15 @@ def ordered_positions(df: DataFrame, group: str, order: str, out: str = "positio
     """0-based position of each row within ``group`` by ascending ``order``.
 
     Rows are range-partitioned on ``(group, order)``; a partition id then
-    identifies a contiguous range. ``order`` values must be unique per group.
+    identifies a contiguous range. The partitioned rows are checkpointed so
+    that range counts and local positions see the same partitions (range
+    bounds are sampled, and a recomputation could draw other bounds).
+    ``order`` values must be unique per group.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, group, order).checkpoint(eager=True).withColumn(
+        "_pid", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(order)) - 1)
     counts = ranged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
