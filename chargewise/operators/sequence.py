@@ -23,30 +23,37 @@ def _slice(slice_us: int) -> Column:
 
 def sequence_measures(df: DataFrame, key: str, *, previous: bool = True,
                       running: dict[str, Column] | None = None, include_current: bool = True,
-                      slice_us: int = DAY_US, prefix: str = "") -> DataFrame:
+                      slice_us: int = DAY_US, prefix: str = "", order: tuple[str, ...] = ORDER,
+                      running_max: dict[str, Column] | None = None) -> DataFrame:
     """Add, per ``key`` in (us, transaction_id) order:
 
     * ``{prefix}prev_us``: ``us`` of the previous row (NULL on the first), if
       ``previous``;
     * one column per ``running`` entry: the sum of that expression over the
       rows before this one, or up to and including it when
-      ``include_current``; 0 when there are none.
+      ``include_current``; 0 when there are none;
+    * one column per ``running_max`` entry: the largest value over the same
+      rows, NULL when there is none.
 
-    ``df`` needs ``key``, ``us`` (epoch microseconds) and ``transaction_id``.
+    ``df`` needs ``key``, ``us`` (epoch microseconds) and the ``order``
+    columns, which must start with ``us``.
     """
     running = running or {}
+    running_max = running_max or {}
     sl = f"{prefix}_slice"
     data = df.withColumn(sl, _slice(slice_us))
-    for name, expr in running.items():
+    for name, expr in {**running, **running_max}.items():
         data = data.withColumn(f"_v_{name}", expr)
 
-    within = Window.partitionBy(key, sl).orderBy(*ORDER)
+    within = Window.partitionBy(key, sl).orderBy(*order)
     upto = within.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     cols = []
     if previous:
         cols.append(F.lag("us").over(within).alias(f"_lag_{prefix}"))
     for name in running:
         cols.append(F.sum(f"_v_{name}").over(upto).alias(f"_in_{name}"))
+    for name in running_max:
+        cols.append(F.max(f"_v_{name}").over(upto).alias(f"_in_{name}"))
     data = data.select("*", *cols)
 
     slice_aggs = []
@@ -54,8 +61,10 @@ def sequence_measures(df: DataFrame, key: str, *, previous: bool = True,
         slice_aggs.append(F.max("us").alias("_last"))
     for name in running:
         slice_aggs.append(F.sum(f"_v_{name}").alias(f"_tot_{name}"))
+    for name in running_max:
+        slice_aggs.append(F.max(f"_v_{name}").alias(f"_tot_{name}"))
     per_slice = df.withColumn(sl, _slice(slice_us))
-    for name, expr in running.items():
+    for name, expr in {**running, **running_max}.items():
         per_slice = per_slice.withColumn(f"_v_{name}", expr)
     per_slice = per_slice.groupBy(key, sl).agg(*slice_aggs)
     earlier = Window.partitionBy(key).orderBy(sl)
@@ -65,6 +74,8 @@ def sequence_measures(df: DataFrame, key: str, *, previous: bool = True,
         prior_cols.append(F.lag("_last").over(earlier).alias("_prev_slice_last"))
     for name in running:
         prior_cols.append(F.sum(f"_tot_{name}").over(prior_frame).alias(f"_pri_{name}"))
+    for name in running_max:
+        prior_cols.append(F.max(f"_tot_{name}").over(prior_frame).alias(f"_pri_{name}"))
     prior = per_slice.select(*prior_cols)
 
     out = data.join(prior, [key, sl], "left")
@@ -73,8 +84,10 @@ def sequence_measures(df: DataFrame, key: str, *, previous: bool = True,
         adds[f"{prefix}prev_us"] = F.coalesce(F.col(f"_lag_{prefix}"), F.col("_prev_slice_last"))
     for name in running:
         adds[name] = F.coalesce(F.col(f"_in_{name}"), F.lit(0)) + F.coalesce(F.col(f"_pri_{name}"), F.lit(0))
+    for name in running_max:
+        adds[name] = F.greatest(F.col(f"_in_{name}"), F.col(f"_pri_{name}"))
     out = out.withColumns(adds)
-    drop = [sl, "_prev_slice_last", f"_lag_{prefix}"] + [c for n in running for c in
+    drop = [sl, "_prev_slice_last", f"_lag_{prefix}"] + [c for n in [*running, *running_max] for c in
                                                          (f"_v_{n}", f"_in_{n}", f"_pri_{n}")]
     return out.drop(*[c for c in drop if c in out.columns])
 
