@@ -156,9 +156,9 @@ FROM ({_BASE})
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision-time features of each new payment request against its account's stored ledger rows."""
     from chargewise.operators.serving import serving_features as decision_time
-    from chargewise.plans.intake import new_payments
-    from chargewise.sources.tables import read_ledger, read_table
+    from chargewise.plans.intake import accepted_requests, new_payments
+    from chargewise.sources.tables import read_ledger
     ledger = read_ledger(spark, data_dir)
-    new = new_payments(read_table(spark, data_dir, "payment_requests")).join(
+    new = new_payments(accepted_requests(spark, data_dir)).join(
         ledger.select("transaction_id"), "transaction_id", "left_anti")
     return decision_time(new, ledger)
