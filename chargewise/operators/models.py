@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewise.operators import encoding
+from chargewise.functions.columns import zero_if_not_finite
 from chargewise.operators.features import behavioural_features
 from chargewise.schema import BOOSTED_FEATURES, CATEGORY_FEATURES, ENSEMBLE_FEATURES, UNSCALED_FEATURES
 from chargewise.session import fs_children, fs_exists, fs_read_text, fs_touch, fs_write_text
@@ -36,11 +37,17 @@ def scaled_columns(names: list[str]) -> list[str]:
 
 
 def raw_features(tx: DataFrame, feature_set: str = "boosted") -> DataFrame:
-    """Behavioural features with raw category columns; ``transaction_amount`` is the log amount."""
+    """Behavioural features with raw category columns; ``transaction_amount`` is the log amount.
+
+    Numeric features that are NULL, NaN or infinite (a log of a negative
+    amount, a ratio without history) become 0, as trees and the scaler need
+    finite inputs.
+    """
     names = FEATURE_SETS[feature_set]
     f = behavioural_features(tx, trend="user_amount_trend" in names)
-    return f.withColumn("transaction_amount", F.col("x")).select(
-        "transaction_id", "has_cbk", *[c for c in names])
+    f = f.withColumn("transaction_amount", F.col("x"))
+    clean = {n: zero_if_not_finite(F.col(n).cast("double")) for n in names if n not in CATEGORY_FEATURES}
+    return f.withColumns(clean).select("transaction_id", "has_cbk", *[c for c in names])
 
 
 @dataclass

@@ -10,56 +10,56 @@ from chargewise.sources.tables import PAYMENTS_SQL, payments
 
 def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes since the account's and the card's previous payment, with fast-repeat flags."""
-    return detectors.transaction_gaps(payments(spark, data_dir))
+    return detectors.transaction_gaps(payments(spark, data_dir, ["user_id", "card_number"]))
 
 
 def fast_repeat_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.fast_repeaters(payments(spark, data_dir), "user_id")
+    return detectors.fast_repeaters(payments(spark, data_dir, ["user_id"]), "user_id")
 
 
 def fast_repeat_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.fast_repeaters(payments(spark, data_dir), "card_number")
+    return detectors.fast_repeaters(payments(spark, data_dir, ["card_number"]), "card_number")
 
 
 def fast_repeaters_with_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.fast_repeaters_with_chargeback(payments(spark, data_dir))
+    return detectors.fast_repeaters_with_chargeback(payments(spark, data_dir, ["user_id", "card_number", "has_cbk"]))
 
 
 def user_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.user_amount_anomalies(payments(spark, data_dir))
+    return detectors.user_amount_anomalies(payments(spark, data_dir, ["user_id"]))
 
 
 def merchant_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.merchant_amount_anomalies(payments(spark, data_dir))
+    return detectors.merchant_amount_anomalies(payments(spark, data_dir, ["merchant_id"]))
 
 
 def unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.unusual_hours(payments(spark, data_dir))
+    return detectors.unusual_hours(payments(spark, data_dir, ["user_id", "has_cbk"]))
 
 
 def chargeback_rate_by_unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.chargeback_rate_by_unusual_hours(payments(spark, data_dir))
+    return detectors.chargeback_rate_by_unusual_hours(payments(spark, data_dir, ["user_id", "has_cbk"]))
 
 
 def device_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.device_amount_outliers(payments(spark, data_dir))
+    return detectors.device_amount_outliers(payments(spark, data_dir, ["device_id"]))
 
 
 def approx_device_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.device_amount_outliers(payments(spark, data_dir), approximate=True)
+    return detectors.device_amount_outliers(payments(spark, data_dir, ["device_id"]), approximate=True)
 
 
 def detector_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.detector_precision(payments(spark, data_dir))
+    return detectors.detector_precision(payments(spark, data_dir, ["user_id", "merchant_id", "device_id", "has_cbk"]))
 
 
 def screen_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment screened by the four card and account history rules, with reasons."""
-    return screening.screen(payments(spark, data_dir))
+    return screening.screen(payments(spark, data_dir, ["user_id", "card_number", "has_cbk"]))
 
 
 def screening_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screening.screening_breakdown(screening.screen(payments(spark, data_dir)))
+    return screening.screening_breakdown(screening.screen(payments(spark, data_dir, ["user_id", "card_number", "has_cbk"])))
 
 
 _GAPS = f"""

@@ -8,72 +8,72 @@ from pyspark.sql import functions as F
 
 from chargewise.operators import features as feat
 from chargewise.operators.encoding import apply_codes, fit_codes
-from chargewise.schema import BOOSTED_FEATURES, CATEGORY_FEATURES, ENSEMBLE_FEATURES
+from chargewise.schema import CATEGORY_FEATURES
 from chargewise.sources.tables import PAYMENTS_SQL, payments
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.prepare(payments(spark, data_dir))
+def _prepared(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return feat.prepare(payments(spark, data_dir, columns))
 
 
 def recency_and_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _prepared(spark, data_dir)
+    p = _prepared(spark, data_dir, ["user_id", "has_cbk"])
     return p.select("transaction_id", *[c.alias(n) for n, c in feat.recency_and_counts(p).items()])
 
 
 def recent_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _prepared(spark, data_dir)
+    p = _prepared(spark, data_dir, ["user_id"])
     return p.select("transaction_id", *[c.alias(n) for n, c in feat.recent_amount_stats().items()])
 
 
 def expanding_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _prepared(spark, data_dir).withColumns(feat.expanding_amount_stats())
+    p = _prepared(spark, data_dir, ["user_id"]).withColumns(feat.expanding_amount_stats())
     return feat.relative_amounts(p).select(
         "transaction_id", "user_mean_amount", "user_median_amount", "user_std_amount", "amount_vs_user_mean",
         "amount_vs_user_median", "amount_zscore_user", "amount_deviation_user")
 
 
 def amount_percentile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _prepared(spark, data_dir)
+    p = _prepared(spark, data_dir, ["user_id"])
     return p.select("transaction_id", feat.amount_percentile().alias("amount_percentile_user"))
 
 
 def novelty_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.novelty_flags(_prepared(spark, data_dir)).select(
+    return feat.novelty_flags(_prepared(spark, data_dir, ["user_id", "device_id", "merchant_id", "card_number"])).select(
         "transaction_id", "is_new_device", "is_new_merchant", "is_new_card")
 
 
 def amount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _prepared(spark, data_dir).withColumn("_pos", F.row_number().over(feat._seq()).cast("double"))
+    p = _prepared(spark, data_dir, ["user_id"]).withColumn("_pos", F.row_number().over(feat._seq()).cast("double"))
     return p.select("transaction_id", feat.amount_trend().alias("user_amount_trend"))
 
 
 def chargeback_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _prepared(spark, data_dir)
+    p = _prepared(spark, data_dir, ["user_id", "has_cbk"])
     return p.select("transaction_id", feat.chargeback_rate().alias("user_cbk_rate"))
 
 
-def feature_matrix(tx: DataFrame, names: list[str]) -> DataFrame:
+def feature_matrix(tx: DataFrame, feature_set: str) -> DataFrame:
     """``transaction_id``, the named features in order, and the label.
 
     Category columns become 0-based codes of their text values in byte order,
     fitted on the rows given; ``transaction_amount`` is the log amount.
     """
-    f = feat.behavioural_features(tx, trend="user_amount_trend" in names)
-    f = f.withColumn("transaction_amount", F.col("x"))
-    codes = fit_codes(f, CATEGORY_FEATURES)
-    coded = apply_codes(f, codes, CATEGORY_FEATURES)
+    from chargewise.operators.models import FEATURE_SETS, raw_features
+    names = FEATURE_SETS[feature_set]
+    f = raw_features(tx, feature_set)
+    coded = apply_codes(f, fit_codes(f, CATEGORY_FEATURES), CATEGORY_FEATURES)
     return coded.select("transaction_id", *[F.col(n).cast("double").alias(n) for n in names], "has_cbk")
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-column matrix and label of the boosted chargeback model."""
-    return feature_matrix(payments(spark, data_dir), BOOSTED_FEATURES)
+    return feature_matrix(payments(spark, data_dir), "boosted")
 
 
 def ensemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25-column matrix of the three-model ensemble."""
-    return feature_matrix(payments(spark, data_dir), ENSEMBLE_FEATURES)
+    return feature_matrix(payments(spark, data_dir), "ensemble")
 
 
 _BASE = f"""

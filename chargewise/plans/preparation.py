@@ -13,12 +13,12 @@ from chargewise.sources.tables import PAYMENTS_SQL, payments
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabularies of card, account, merchant and device: 0-based codes in byte order."""
-    return encoding.fit_codes(payments(spark, data_dir), CATEGORY_FEATURES)
+    return encoding.fit_codes(payments(spark, data_dir, ["card_number", "user_id", "merchant_id", "device_id"]), CATEGORY_FEATURES)
 
 
 def standardize_log_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log amount standardized with the mean and population std over all payments."""
-    x = payments(spark, data_dir).select("transaction_id", log_amount().alias("log_amount"))
+    x = payments(spark, data_dir, []).select("transaction_id", log_amount().alias("log_amount"))
     m = encoding.moments_of(encoding.fit_moments(x, ["log_amount"]))
     return encoding.standardize(x.withColumn("z", F.col("log_amount")), {
         "z__mean": m.get("log_amount__mean"), "z__std": m.get("log_amount__std")}, ["z"])
@@ -26,13 +26,13 @@ def standardize_log_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled payments split 70/30, stratified by label, repeatable with seed 42."""
-    labelled = payments(spark, data_dir).where(F.col("has_cbk").isNotNull())
+    labelled = payments(spark, data_dir, ["has_cbk"]).where(F.col("has_cbk").isNotNull())
     return encoding.split_train_test(labelled.select("transaction_id", "has_cbk")).select(
         "transaction_id", "has_cbk", "is_test")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoding.class_weights(payments(spark, data_dir))
+    return encoding.class_weights(payments(spark, data_dir, ["has_cbk"]))
 
 
 CATEGORY_CODES_SQL = f"""

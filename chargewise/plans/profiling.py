@@ -25,59 +25,59 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.describe_numeric(payments(spark, data_dir), "transaction_amount")
+    return profile.describe_numeric(payments(spark, data_dir, []), "transaction_amount")
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.class_balance(payments(spark, data_dir))
+    return profile.class_balance(payments(spark, data_dir, ["has_cbk"]))
 
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.date_range(payments(spark, data_dir))
+    return profile.date_range(payments(spark, data_dir, []))
 
 
 def amount_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.amount_by_label(payments(spark, data_dir))
+    return profile.amount_by_label(payments(spark, data_dir, ["has_cbk"]))
 
 
 def approx_amount_quartiles_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.approx_amount_quartiles_by_label(payments(spark, data_dir))
+    return profile.approx_amount_quartiles_by_label(payments(spark, data_dir, ["has_cbk"]))
 
 
 def counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.counts_by_hour(payments(spark, data_dir))
+    return profile.counts_by_hour(payments(spark, data_dir, ["has_cbk"]))
 
 
 def counts_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.counts_by_weekday(payments(spark, data_dir))
+    return profile.counts_by_weekday(payments(spark, data_dir, ["has_cbk"]))
 
 
 def missing_device_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.missing_device_rate(payments(spark, data_dir))
+    return profile.missing_device_rate(payments(spark, data_dir, ["device_id", "has_cbk"]))
 
 
 def shared_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.shared_devices(payments(spark, data_dir))
+    return profile.shared_devices(payments(spark, data_dir, ["device_id", "user_id"]))
 
 
 def merchant_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.merchant_label_counts(payments(spark, data_dir))
+    return profile.merchant_label_counts(payments(spark, data_dir, ["merchant_id", "has_cbk"]))
 
 
 def single_transaction_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.single_transaction_merchants(payments(spark, data_dir))
+    return profile.single_transaction_merchants(payments(spark, data_dir, ["merchant_id", "has_cbk"]))
 
 
 def fraud_users_with_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.fraud_users_with_device(payments(spark, data_dir))
+    return profile.fraud_users_with_device(payments(spark, data_dir, ["user_id", "device_id", "has_cbk"]))
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.hourly_volume(payments(spark, data_dir))
+    return profile.hourly_volume(payments(spark, data_dir, ["has_cbk"]))
 
 
 def hourly_volume_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.hourly_volume_summary(payments(spark, data_dir))
+    return profile.hourly_volume_summary(payments(spark, data_dir, ["has_cbk"]))
 
 
 # Column profile of the raw export, one UNION branch per column.

@@ -11,18 +11,18 @@ from chargewise.sources.tables import PAYMENTS_SQL, payments
 
 def rule_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's three rule flags and the first rule that denies it."""
-    flagged = rules.live_rule_flags(payments(spark, data_dir))
+    flagged = rules.live_rule_flags(payments(spark, data_dir, ["user_id", "has_cbk"]))
     return flagged.select("transaction_id", "user_id", "r1", "r2", "r3", "rule_fired")
 
 
 def rule_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-test of the rule order: payments and chargeback share per first rule."""
-    return rules.rule_hit_rates(rules.live_rule_flags(payments(spark, data_dir)))
+    return rules.rule_hit_rates(rules.live_rule_flags(payments(spark, data_dir, ["user_id", "has_cbk"])))
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each rule on its own against the label."""
-    return rules.rule_backtest(rules.live_rule_flags(payments(spark, data_dir)))
+    return rules.rule_backtest(rules.live_rule_flags(payments(spark, data_dir, ["user_id", "has_cbk"])))
 
 
 # Plain window form of the three rules over the deduplicated export, in DuckDB.

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: wall-clock timestamps without a zone are read
-# as stored, and adaptive execution re-plans joins and skewed partitions.
+# as stored, and adaptive execution re-plans joins and skewed partitions. The
+# driver memory only applies when this module starts the JVM (local runs).
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +16,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "16g",
 }
 
 

@@ -26,7 +26,9 @@ SCREEN_SCHEMA = "transaction_id long, has_cbk boolean, detected_fraud boolean, f
 
 
 def payment_stream(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(PAYMENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed_dir)
+    """Export files arriving in a folder, oldest first, with each row's position in its file."""
+    stream = spark.readStream.schema(PAYMENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed_dir)
+    return stream.select("*", F.col("_metadata.file_name").alias("_name"), F.col("_metadata.row_index").alias("_row"))
 
 
 class ScreeningState:
@@ -44,7 +46,12 @@ class ScreeningState:
         return self.spark.createDataFrame([], schema)
 
     def rows(self) -> DataFrame:
-        return self._read(self.rows_dir, PAYMENT_SCHEMA)
+        """Stored rows with ``_file`` (micro-batch, then file name) and ``_row``, so that
+        among repeated ids the first copy to arrive wins, as in the batch job."""
+        if not fs_exists(self.spark, self.rows_dir):
+            return self.spark.createDataFrame([], PAYMENT_SCHEMA)
+        return self.spark.read.parquet(self.rows_dir).withColumn(
+            "_file", F.concat(F.lpad(F.col("batch").cast("string"), 20, "0"), F.lit("/"), F.col("_name")))
 
     def emitted(self, other_than: int | str | None = None) -> DataFrame:
         """Emitted results; with ``other_than``, those of other micro-batches only,
