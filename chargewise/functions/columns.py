@@ -73,3 +73,9 @@ def safe_ratio(num: Column, den: Column, when_zero: float | None = 0.0) -> Colum
     """num / den, with ``when_zero`` where the divisor is 0 or NULL."""
     fallback = F.lit(when_zero) if when_zero is not None else F.lit(None).cast("double")
     return F.when((den.isNull()) | (den == 0), fallback).otherwise(num / den)
+
+
+def with_calendar(df, ts: str = "transaction_date"):
+    """Add ``hour``, ``weekday`` (Monday 0), ``weekday_name`` and ``date`` of a timestamp column."""
+    return df.withColumns({"hour": hour_of_day(ts), "weekday": weekday_monday0(ts),
+                           "weekday_name": weekday_name(ts), "date": F.to_date(col(ts))})

@@ -56,6 +56,12 @@ def fast_repeaters_with_chargeback(tx: DataFrame, min_repeats: int = 2, minutes:
     return u.unionByName(c)
 
 
+def active_entities(tx: DataFrame, key: str, min_tx: int) -> DataFrame:
+    """Rows whose ``key`` has at least ``min_tx`` rows (a semi join on a grouped count)."""
+    active = tx.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_tx).select(key)
+    return tx.join(active, key, "left_semi")
+
+
 def with_key_amount_stats(tx: DataFrame, key: str) -> DataFrame:
     """Join each key's payment count, mean and sample std of amount (std 0 becomes 1e-6)."""
     stats = tx.groupBy(key).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargewise.schema import PAYMENT_COLUMNS
+from chargewise.schema import PAYMENT_COLUMNS, PAYMENT_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -93,3 +93,22 @@ def ledger_since(ledger: DataFrame, since: str = "2024-03-01 00:00:00") -> DataF
     if "payment_date" in ledger.columns:
         cond = cond & (F.col("payment_date") >= F.to_date(F.lit(since)))
     return ledger.where(cond)
+
+
+def normalize_transactions(df: DataFrame) -> DataFrame:
+    """The eight payment fields with their table types, a missing device as 0.
+
+    For feeds whose columns arrive as text or mixed numeric types; ids are
+    cast through an exact decimal so that '285475.0' is accepted.
+    """
+    out = {}
+    for field in PAYMENT_SCHEMA.fields:
+        c = F.col(field.name)
+        if field.name in ("transaction_id", "merchant_id", "user_id", "device_id"):
+            c = F.coalesce(c.try_cast("bigint"), c.try_cast("decimal(38,6)").try_cast("bigint"))
+        else:
+            c = c.try_cast(field.dataType)
+        if field.name == "device_id":
+            c = F.coalesce(c, F.lit(0).cast("bigint"))
+        out[field.name] = c
+    return df.select(*[out[c].alias(c) for c in PAYMENT_COLUMNS])

@@ -119,3 +119,24 @@ def test_decision_time_features_exclude_the_window_edge(spark):
     assert r.amount_vs_user_mean == pytest.approx(0.046151, abs=1e-6)
     assert r.amount_percentile_user == 0.0
     assert r.user_std_amount is None
+
+
+def test_normalize_and_calendar(spark):
+    from chargewise.functions.columns import with_calendar
+    from chargewise.sources.tables import normalize_transactions
+    # Text fields as a legacy feed would send them; values made up for the test.
+    raw = spark.createDataFrame([("7", "5", "3", "411111******1111 ", "2024-04-01 10:00:00", "12.5", None, "true"),
+                                 ("8", "5", "3", "c", "2024-04-07 23:00:00", "1", "285475.0", "false")],
+                                ", ".join(f"{c} string" for c in ["transaction_id", "merchant_id", "user_id",
+                                                                  "card_number", "transaction_date",
+                                                                  "transaction_amount", "device_id", "has_cbk"]))
+    rows = with_calendar(normalize_transactions(raw)).orderBy("transaction_id").collect()
+    assert rows[0].device_id == 0 and rows[1].device_id == 285475
+    assert rows[0].card_number.endswith(" ") and rows[0].has_cbk is True
+    assert (rows[0].hour, rows[0].weekday, rows[0].weekday_name) == (10, 0, "Monday")
+    assert (rows[1].weekday, rows[1].weekday_name, str(rows[1].date)) == (6, "Sunday", "2024-04-07")
+
+
+def test_active_entities(spark):
+    df = rows(spark, [(1, 0, 1.0, 1, False, 1), (2, 1, 1.0, 1, False, 1), (3, 2, 1.0, 1, False, 2)])
+    assert sorted(r.transaction_id for r in detectors.active_entities(df, "user_id", 2).collect()) == [1, 2]
