@@ -34,14 +34,19 @@ def build_session(master: str | None = None, app_name: str = "chargewise",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, models and stream state.
 
-    Taken from ``spark.checkpoint.dir``; callers that run without one (local
-    tests) must set it before calling.
+    Taken from ``spark.checkpoint.dir``, or else from the folder set on the
+    SparkContext with ``setCheckpointDir``; callers that run without either
+    (local tests) must set one before calling.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/")
+    if base:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(base)
+        return base.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
