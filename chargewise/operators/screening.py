@@ -20,13 +20,11 @@ USER_REPEAT = "User fast repeat pattern (<60min)"
 USER_ANOMALY = "User anomaly (z-score > 1)"
 
 
-def _fast_running(df: DataFrame, key: str, name: str, minutes: float) -> DataFrame:
-    """Count of the key's fast rows (gap to the previous row at most ``minutes``) up to each row."""
+def _with_fast(df: DataFrame, key: str, name: str, minutes: float) -> DataFrame:
+    """Add ``{name}_fast``: 1 when the key's previous row is at most ``minutes`` older."""
     prev = sequence_measures(df, key, prefix=f"{name}_")
     fast = F.coalesce(F.col("us") - F.col(f"{name}_prev_us") <= F.lit(int(minutes * MINUTE_US)), F.lit(False))
-    prev = prev.withColumn(f"{name}_fast", fast.cast("long")).drop(f"{name}_prev_us")
-    return sequence_measures(prev, key, previous=False, running={f"{name}_fast_n": F.col(f"{name}_fast")},
-                             include_current=True)
+    return prev.withColumn(f"{name}_fast", fast.cast("long")).drop(f"{name}_prev_us")
 
 
 def screen(tx: DataFrame, *, burst_rows: int = 3, burst_hours: float = 1.0, repeat_minutes: float = 60.0,
@@ -36,16 +34,18 @@ def screen(tx: DataFrame, *, burst_rows: int = 3, burst_hours: float = 1.0, repe
                      epoch_micros("transaction_date").alias("us"))
     burst = recent_count(base.select("card_number", "us", "transaction_id"), "card_number",
                          int(burst_hours * HOUR_US), "card_recent").select("transaction_id", "card_recent")
-    card = _fast_running(base.select("card_number", "us", "transaction_id"), "card_number", "card",
-                         repeat_minutes).select("transaction_id", "card_fast_n")
+    card = _with_fast(base.select("card_number", "us", "transaction_id"), "card_number", "card", repeat_minutes)
+    card = sequence_measures(card, "card_number", previous=False, running={"card_fast_n": F.col("card_fast")}
+                             ).select("transaction_id", "card_fast_n")
     a = F.col("transaction_amount")
     has_a = a.isNotNull()
-    user = _fast_running(base, "user_id", "user", repeat_minutes)
-    user = sequence_measures(user, "user_id", previous=False, include_current=False, running={
-        "pn": has_a.cast("long"),
-        "ps": F.when(has_a, a).otherwise(F.lit(0.0)),
-        "pss": F.when(has_a, a * a).otherwise(F.lit(0.0)),
-    })
+    own = {"pn": has_a.cast("long"), "ps": F.when(has_a, a).otherwise(F.lit(0.0)),
+           "pss": F.when(has_a, a * a).otherwise(F.lit(0.0))}
+    # One running pass gives the fast count up to each row and, less the row's
+    # own part, the amount sums over the rows before it.
+    user = sequence_measures(_with_fast(base, "user_id", "user", repeat_minutes), "user_id", previous=False,
+                             running={"user_fast_n": F.col("user_fast"), **{f"{k}_upto": v for k, v in own.items()}})
+    user = user.withColumns({k: F.col(f"{k}_upto") - v for k, v in own.items()})
     mean = F.col("ps") / F.col("pn")
     var = F.greatest((F.col("pss") - F.col("ps") * F.col("ps") / F.col("pn")) / (F.col("pn") - 1), F.lit(0.0))
     std = F.when(var == 0, F.lit(1e-6)).otherwise(F.sqrt(var))
