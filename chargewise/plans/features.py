@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from chargewise.operators import features as feat
 from chargewise.operators.encoding import apply_codes, fit_codes
+from chargewise.operators.models import FEATURE_SETS, raw_features
+from chargewise.operators.serving import serving_features as decision_time
+from chargewise.plans.intake import accepted_requests, new_payments
 from chargewise.schema import CATEGORY_FEATURES
-from chargewise.sources.tables import PAYMENTS_SQL, payments
+from chargewise.sources.tables import PAYMENTS_SQL, payments, read_ledger
 
 
 def _prepared(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
@@ -59,7 +62,6 @@ def feature_matrix(tx: DataFrame, feature_set: str) -> DataFrame:
     Category columns become 0-based codes of their text values in byte order,
     fitted on the rows given; ``transaction_amount`` is the log amount.
     """
-    from chargewise.operators.models import FEATURE_SETS, raw_features
     names = FEATURE_SETS[feature_set]
     f = raw_features(tx, feature_set)
     coded = apply_codes(f, fit_codes(f, CATEGORY_FEATURES), CATEGORY_FEATURES)
@@ -155,9 +157,6 @@ FROM ({_BASE})
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision-time features of each new payment request against its account's stored ledger rows."""
-    from chargewise.operators.serving import serving_features as decision_time
-    from chargewise.plans.intake import accepted_requests, new_payments
-    from chargewise.sources.tables import read_ledger
     ledger = read_ledger(spark, data_dir)
     new = new_payments(accepted_requests(spark, data_dir)).join(
         ledger.select("transaction_id"), "transaction_id", "left_anti")

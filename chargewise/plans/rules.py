@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chargewise.operators import rules
 from chargewise.sources.tables import PAYMENTS_SQL, payments

@@ -1,7 +1,6 @@
 """Request intake, ledger merge and point-in-time history."""
 
 import json
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from chargewise.operators.history import history_before
 from chargewise.plans import intake
 from chargewise.session import fresh_dir
-from chargewise.sources.exports import read_transactions_csv
 from chargewise.sources.ledger import Ledger
 from chargewise.sources.requests import parse_requests
 from tests.conftest import data_dir

@@ -1,7 +1,5 @@
 """Monitoring and evaluation jobs agree with their DuckDB statements."""
 
-import json
-import os
 
 import pytest
 
