@@ -81,6 +81,26 @@ def classify(df: DataFrame, p: str = "p", threshold: float = THRESHOLD) -> DataF
                            "predicted_class": F.col(p) >= F.lit(threshold)})
 
 
+ROWS_PER_PARTITION = 250_000
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Training rows in about one partition per ``rows_per_partition`` rows.
+
+    Tree learners run several jobs per round; on small inputs most of their
+    time goes to scheduling many near-empty tasks, and on large inputs each
+    task stays bounded.
+    """
+    n = df.count()
+    target = max(1, -(-n // rows_per_partition))
+    parts = df.rdd.getNumPartitions()
+    if target < parts:
+        return df.coalesce(target)
+    if target > parts:
+        return df.repartition(target)
+    return df
+
+
 def fit_boosted(train: DataFrame, *, rounds: int, depth: int, rate: float, subsample: float,
                 feature_subset: str = "all", weight_col: str | None = "weight", seed: int = 42,
                 min_instances: int = 1) -> GBTClassificationModel:
@@ -90,7 +110,7 @@ def fit_boosted(train: DataFrame, *, rounds: int, depth: int, rate: float, subsa
                         maxBins=64, checkpointInterval=50)
     if weight_col:
         gbt = gbt.setWeightCol(weight_col)
-    return gbt.fit(train)
+    return gbt.fit(right_sized(train))
 
 
 def weighted_training_rows(train: DataFrame, label: str = "has_cbk") -> DataFrame:
