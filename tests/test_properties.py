@@ -81,3 +81,15 @@ def test_sequence_measures_equal_brute_force(spark, rows):
         n, s = len(earlier), sum((x or 0.0) for _, _, x in earlier)
         recent = sum(1 for t2, _, _ in earlier if t2 >= us - 3600 * US)
         assert got[i][0] == prev and got[i][1] == n and abs(got[i][2] - s) < 1e-9 and got[i][3] == recent, i
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=2, max_size=25), st.integers(1, 7), st.randoms(use_true_random=False))
+def test_rules_ignore_input_order_and_partitioning(spark, rows, parts, rnd):
+    data = build(rows)
+    shuffled = list(data)
+    rnd.shuffle(shuffled)
+    a = {r.transaction_id: (r.r1, r.r2, r.r3) for r in live_rule_flags(spark.createDataFrame(data, DDL)).collect()}
+    b_df = spark.createDataFrame(shuffled, DDL).repartition(parts)
+    b = {r.transaction_id: (r.r1, r.r2, r.r3) for r in live_rule_flags(b_df).collect()}
+    assert a == b
