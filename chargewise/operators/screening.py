@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chargewise.functions.columns import HOUR_US, MINUTE_US, epoch_micros
 from chargewise.operators.sequence import recent_count, sequence_measures
+from chargewise.session import shared_dir
 
 # Reason texts, in the order they are reported.
 CARD_BURST = "Card repeated in <1h"
@@ -30,8 +31,11 @@ def _with_fast(df: DataFrame, key: str, name: str, minutes: float) -> DataFrame:
 def screen(tx: DataFrame, *, burst_rows: int = 3, burst_hours: float = 1.0, repeat_minutes: float = 60.0,
            min_fast: int = 2, z: float = 1.0, min_prior: int = 6) -> DataFrame:
     """``(transaction_id, has_cbk, detected_fraud, fraud_reason)`` for every payment."""
+    # Five per-key passes read these rows; checkpointing the narrow input once
+    # keeps each pass from re-deriving it (and cuts the lineage).
+    shared_dir(tx.sparkSession)
     base = tx.select("transaction_id", "user_id", "card_number", "transaction_amount", "has_cbk",
-                     epoch_micros("transaction_date").alias("us"))
+                     epoch_micros("transaction_date").alias("us")).checkpoint(eager=True)
     burst = recent_count(base.select("card_number", "us", "transaction_id"), "card_number",
                          int(burst_hours * HOUR_US), "card_recent").select("transaction_id", "card_recent")
     card = _with_fast(base.select("card_number", "us", "transaction_id"), "card_number", "card", repeat_minutes)
