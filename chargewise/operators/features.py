@@ -121,10 +121,11 @@ def behavioural_features(tx: DataFrame, *, trend: bool = True) -> DataFrame:
     Output keeps the payment columns (amount replaced by nothing; ``x`` holds
     the log amount) and adds all F-features; model code picks its subset.
     """
-    p = prepare(tx).withColumn("_pos", F.row_number().over(_seq()).cast("double"))
+    # Novelty flags need their own partitionings (account and value); they run
+    # first, on the narrow input, before the account windows widen each row.
+    p = novelty_flags(prepare(tx)).withColumn("_pos", F.row_number().over(_seq()).cast("double"))
     cols = {**recency_and_counts(p), **recent_amount_stats(), **expanding_amount_stats(),
             "amount_percentile_user": amount_percentile(), "user_cbk_rate": chargeback_rate()}
     if trend:
         cols["user_amount_trend"] = amount_trend()
-    out = relative_amounts(p.withColumns(cols))
-    return novelty_flags(out).drop("_pos")
+    return relative_amounts(p.withColumns(cols)).drop("_pos")
