@@ -15,7 +15,12 @@ def test_rule_windows_are_keyed_by_account_and_hour(spark):
     windows = re.findall(r"Window \[.*?\], \[([^\]]*)\]", p)
     assert windows, p
     assert any(part.startswith("user_id") and ", h" in part for part in windows)
-    assert "WindowGroupLimit" in p
+
+
+def test_one_row_per_payment_limits_before_the_shuffle(spark):
+    from chargewise.sources.tables import payments
+    p = plan(payments(spark, data_dir("sf0.001"), ["has_cbk"]))
+    assert "WindowGroupLimit" in p and "Partial" in p
 
 
 def test_gap_windows_are_keyed_by_day_slices(spark):
