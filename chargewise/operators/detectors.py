@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chargewise.functions.columns import epoch_micros, hour_of_day, minutes_between
 from chargewise.functions.stats import approx_quantiles, quantiles
 from chargewise.operators.sequence import sequence_measures
+from chargewise.session import shared_dir
 
 
 def with_gaps(tx: DataFrame, key: str, out_prefix: str, minutes: float = 60.0) -> DataFrame:
@@ -29,15 +30,27 @@ def with_gaps(tx: DataFrame, key: str, out_prefix: str, minutes: float = 60.0) -
     ).drop(f"{out_prefix}_prev_us")
 
 
+def _narrow(tx: DataFrame, cols: list[str]) -> DataFrame:
+    """The columns a per-key pass needs, with ``us``, checkpointed once.
+
+    Each per-key pass reads its input twice (the rows and a per-slice table);
+    reading a checkpoint avoids re-deriving the one-row-per-payment input.
+    """
+    shared_dir(tx.sparkSession)
+    return tx.select("transaction_id", *cols, epoch_micros("transaction_date").alias("us")).checkpoint(eager=True)
+
+
 def transaction_gaps(tx: DataFrame, minutes: float = 60.0) -> DataFrame:
-    g = with_gaps(with_gaps(tx, "user_id", "user", minutes), "card_number", "card", minutes)
-    return g.select("transaction_id", "user_gap_minutes", "card_gap_minutes", "user_fast_repeat",
-                    "card_fast_repeat")
+    base = _narrow(tx, ["user_id", "card_number"])
+    user = with_gaps(base.select("transaction_id", "user_id", "us"), "user_id", "user", minutes)
+    card = with_gaps(base.select("transaction_id", "card_number", "us"), "card_number", "card", minutes)
+    return user.join(card, "transaction_id").select(
+        "transaction_id", "user_gap_minutes", "card_gap_minutes", "user_fast_repeat", "card_fast_repeat")
 
 
 def fast_repeaters(tx: DataFrame, key: str, min_repeats: int = 2, minutes: float = 60.0) -> DataFrame:
     """Keys with at least ``min_repeats`` payments within ``minutes`` of their previous one."""
-    g = with_gaps(tx, key, "k", minutes)
+    g = with_gaps(_narrow(tx, [key]), key, "k", minutes)
     return (g.groupBy(key).agg(F.count_if("k_fast_repeat").alias("fast_repeats"))
             .where(F.col("fast_repeats") >= min_repeats))
 
