@@ -17,11 +17,13 @@ def history_before(probes: DataFrame, history: DataFrame, probe_key: str = "requ
     ``history_chargebacks``. Probes and history are merged into one time
     order per account, probes first among equal times, and history totals are
     carried forward with :func:`sequence_measures`; no probe is paired with
-    each of its history rows.
+    each of its history rows. Only accounts that have probes are read from the
+    history (a semi join on the probes' accounts).
     """
     p = probes.select(F.col(probe_key).alias("_probe"), "user_id",
                       epoch_micros("transaction_date").alias("us"), F.lit(0).alias("_kind"),
                       F.lit(None).cast("double").alias("_a"), F.lit(None).cast("boolean").alias("_c"))
+    history = history.join(probes.select("user_id").distinct(), "user_id", "left_semi")
     h = history.select(F.lit(None).cast(probes.schema[probe_key].dataType).alias("_probe"), "user_id",
                        epoch_micros("transaction_date").alias("us"), F.lit(1).alias("_kind"),
                        F.col("transaction_amount").alias("_a"), F.col("has_cbk").alias("_c"))
