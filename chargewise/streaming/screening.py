@@ -5,7 +5,8 @@ emitted once its time is older than the newest time seen minus the allowed
 lateness, so rows arriving late (within that allowance) are part of the
 history of the payments after them; whatever remains is emitted when the
 stream is finalized. Emitted ids are recorded, so a payment is emitted once
-across micro-batches, replays and restarts.
+across micro-batches, replays and restarts. Each emission screens only the
+stored rows of the cards and accounts it emits for.
 """
 
 from __future__ import annotations
@@ -64,17 +65,27 @@ class ScreeningState:
         return out.select(*[f.split()[0] for f in SCREEN_SCHEMA.split(", ")])
 
     def emit(self, batch_id: int | str, final: bool = False) -> None:
-        """Screen the stored history and emit payments that are settled and not yet emitted."""
+        """Screen and emit payments that are settled and not yet emitted.
+
+        A payment's reasons depend only on its card's and its account's rows,
+        so only the stored rows of the cards and accounts of the payments
+        being emitted are screened.
+        """
         history = one_row_per_payment(self.rows())
-        result = screen(history)
+        us = epoch_micros("transaction_date")
+        due = history.join(self.emitted(other_than=batch_id).select("transaction_id"), "transaction_id", "left_anti")
         if not final:
-            newest = history.agg(F.max(epoch_micros("transaction_date")).alias("m")).first().m
+            newest = history.agg(F.max(us).alias("m")).first().m
             if newest is None:
                 return
-            settled = history.where(epoch_micros("transaction_date") <= F.lit(newest - self.lateness_us))
-            result = result.join(settled.select("transaction_id"), "transaction_id", "left_semi")
-        fresh = result.join(self.emitted(other_than=batch_id).select("transaction_id"), "transaction_id", "left_anti")
-        write_batch(fresh.select("transaction_id", "has_cbk", "detected_fraud", "fraud_reason"),
+            due = due.where(us <= F.lit(newest - self.lateness_us))
+        due = due.select("transaction_id", "card_number", "user_id")
+        cards = due.select("card_number").distinct().withColumn("_card", F.lit(True))
+        users = due.select("user_id").distinct().withColumn("_user", F.lit(True))
+        relevant = (history.join(cards, "card_number", "left").join(users, "user_id", "left")
+                    .where(F.col("_card") | F.col("_user")).drop("_card", "_user"))
+        result = screen(relevant).join(due.select("transaction_id"), "transaction_id", "left_semi")
+        write_batch(result.select("transaction_id", "has_cbk", "detected_fraud", "fraud_reason"),
                     self.emitted_dir, batch_id)
 
 
