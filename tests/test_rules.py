@@ -92,3 +92,16 @@ def test_spend_window_edge_is_inclusive_and_null_amount_is_zero(spark):
     assert f[4][2] is False
     out = rules.live_rule_flags(frame(spark, rows)).where("transaction_id = 2").first()
     assert out.transaction_amount is None
+
+
+def test_recent_chargeback_mode_edges(spark):
+    week, us = timedelta(days=7), timedelta(microseconds=1)
+    rows = [pay(1, T - week, cbk=True, user=1), pay(2, T, user=1),
+            pay(3, T - week - us, cbk=True, user=2), pay(4, T, user=2),
+            pay(5, T, cbk=True, user=3), pay(6, T, user=3),
+            pay(7, T - timedelta(hours=1), cbk=True, user=4), pay(8, T, user=4)]
+    out = rules.live_rule_flags(frame(spark, rows), chargeback_mode="recent").collect()
+    got = {r.transaction_id: r.r1 for r in out}
+    assert got[2] and not got[4] and not got[6] and got[8]
+    matured = {r.transaction_id: r.r1 for r in rules.live_rule_flags(frame(spark, rows)).collect()}
+    assert matured[2] and matured[4] and not matured[6] and not matured[8]
