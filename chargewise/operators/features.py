@@ -93,8 +93,12 @@ def amount_percentile() -> Column:
 
 
 def novelty_flags(df: DataFrame) -> DataFrame:
-    """1 on the account's first use of its device, merchant and card (NULL device is a value)."""
-    out = df
+    """1 on the account's first use of its device, merchant and card (NULL device is a value).
+
+    The rows are partitioned by account once; each window keyed by account
+    and value is satisfied by that partitioning and only re-sorts.
+    """
+    out = df.repartition("user_id")
     for col_name, flag in (("device_id", "is_new_device"), ("merchant_id", "is_new_merchant"),
                            ("card_number", "is_new_card")):
         w = Window.partitionBy("user_id", col_name).orderBy("us", "transaction_id")
@@ -121,8 +125,10 @@ def behavioural_features(tx: DataFrame, *, trend: bool = True) -> DataFrame:
     Output keeps the payment columns (amount replaced by nothing; ``x`` holds
     the log amount) and adds all F-features; model code picks its subset.
     """
-    # Novelty flags need their own partitionings (account and value); they run
-    # first, on the narrow input, before the account windows widen each row.
+    # One exchange by account serves every window: the novelty windows, keyed
+    # by account and value, are satisfied by the account partitioning and only
+    # re-sort; they run first, on the narrow rows, before the account windows
+    # widen each row.
     p = novelty_flags(prepare(tx)).withColumn("_pos", F.row_number().over(_seq()).cast("double"))
     cols = {**recency_and_counts(p), **recent_amount_stats(), **expanding_amount_stats(),
             "amount_percentile_user": amount_percentile(), "user_cbk_rate": chargeback_rate()}
