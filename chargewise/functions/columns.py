@@ -72,7 +72,7 @@ def zero_if_not_finite(c: Column) -> Column:
 def safe_ratio(num: Column, den: Column, when_zero: float | None = 0.0) -> Column:
     """num / den, with ``when_zero`` where the divisor is 0 or NULL."""
     fallback = F.lit(when_zero) if when_zero is not None else F.lit(None).cast("double")
-    return F.when((den.isNull()) | (den == 0), fallback).otherwise(num / den)
+    return F.when((den.isNull()) | (den == 0), fallback).otherwise(F.try_divide(num, den))
 
 
 def with_calendar(df, ts: str = "transaction_date"):

@@ -89,7 +89,7 @@ def amount_percentile() -> Column:
     """
     earlier = F.collect_list("x").over(_prior())
     below = F.size(F.filter(earlier, lambda v: v < F.col("x")))
-    return F.when(F.size(earlier) == 0, F.lit(0.5)).otherwise(below / F.size(earlier))
+    return F.when(F.size(earlier) == 0, F.lit(0.5)).otherwise(F.try_divide(below, F.size(earlier)))
 
 
 def novelty_flags(df: DataFrame) -> DataFrame:

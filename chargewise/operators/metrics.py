@@ -132,8 +132,8 @@ def pr_auc(scored: DataFrame, score: str = "fraud_probability", label: str = "ha
     """
     g = score_groups(scored, score, label)
     tp, fp = F.col("pos_above") + F.col("pos"), F.col("neg_above") + F.col("neg")
-    prec = tp / (tp + fp)
+    prec = F.try_divide(tp, tp + fp)
     before = F.col("pos_above") + F.col("neg_above")
-    prev_prec = F.when(before == 0, F.lit(1.0)).otherwise(F.col("pos_above") / before)
-    step = (F.col("pos") / F.col("P")) * (prec + prev_prec) / 2
+    prev_prec = F.when(before == 0, F.lit(1.0)).otherwise(F.try_divide(F.col("pos_above"), before))
+    step = F.try_divide(F.col("pos"), F.col("P")) * (prec + prev_prec) / 2
     return g.agg(F.coalesce(F.sum(step), F.lit(0.0)).cast("double").alias("pr_auc"))

@@ -50,8 +50,8 @@ def screen(tx: DataFrame, *, burst_rows: int = 3, burst_hours: float = 1.0, repe
     user = sequence_measures(_with_fast(base, "user_id", "user", repeat_minutes), "user_id", previous=False,
                              running={"user_fast_n": F.col("user_fast"), **{f"{k}_upto": v for k, v in own.items()}})
     user = user.withColumns({k: F.col(f"{k}_upto") - v for k, v in own.items()})
-    mean = F.col("ps") / F.col("pn")
-    var = F.greatest((F.col("pss") - F.col("ps") * F.col("ps") / F.col("pn")) / (F.col("pn") - 1), F.lit(0.0))
+    mean = F.try_divide(F.col("ps"), F.col("pn"))
+    var = F.greatest(F.try_divide(F.col("pss") - F.col("ps") * mean, F.col("pn") - 1), F.lit(0.0))
     std = F.when(var == 0, F.lit(1e-6)).otherwise(F.sqrt(var))
     anomaly = F.coalesce((F.col("pn") >= min_prior) & has_a & ((a - mean) / std > z), F.lit(False))
     joined = user.withColumn("anomaly", anomaly).join(burst, "transaction_id").join(card, "transaction_id")
