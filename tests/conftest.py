@@ -17,9 +17,7 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {"spark.sql.shuffle.partitions": "8"}
+    extra = {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="chargewise-ckpt-")}
     session = build_session("local[*]", "chargewise-tests", extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="chargewise-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
