@@ -109,7 +109,7 @@ def unusual_hour_rows(tx: DataFrame, hours: float = 4.0, min_tx: int = 3) -> Dat
     angle = F.lit(2 * math.pi) * h / F.lit(24.0)
     per_user = tx.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.sin(angle)).alias("ms"), F.avg(F.cos(angle)).alias("mc"))
-    mean_angle = F.when((F.col("ms") == 0) & (F.col("mc") == 0), F.lit(0.0)).otherwise(
+    mean_angle = F.when(F.hypot("ms", "mc") < 1e-9, F.lit(0.0)).otherwise(
         F.pmod(F.atan2(F.col("ms"), F.col("mc")), F.lit(2 * math.pi)))
     # Rounded to 1e-9 h so that means which are whole hours in exact arithmetic
     # stay whole, and a distance of exactly ``hours`` is not flagged by float noise.
@@ -138,7 +138,8 @@ def device_amount_outliers(tx: DataFrame, factor: float = 1.0, approximate: bool
                            accuracy: int = 1000) -> DataFrame:
     """Payments above their device's third quartile plus ``factor`` IQRs (upper side only)."""
     rows = tx.where(F.col("device_id").isNotNull() & F.col("transaction_amount").isNotNull())
-    q = (approx_quantiles("transaction_amount", (0.25, 0.75), accuracy) if approximate
+    # The approximate quantile takes the rank below where a rank is whole; the hair above 0.25 takes the next.
+    q = (approx_quantiles("transaction_amount", (0.25 + 1e-9, 0.75), accuracy) if approximate
          else quantiles("transaction_amount", (0.25, 0.75)))
     fences = rows.groupBy("device_id").agg(q.alias("q")).select(
         "device_id", (F.col("q")[1] + F.lit(factor) * (F.col("q")[1] - F.col("q")[0])).alias("upper_fence"))

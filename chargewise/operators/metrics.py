@@ -106,7 +106,7 @@ def roc_auc(scored: DataFrame, score: str = "fraud_probability", label: str = "h
     Each score group adds a trapezoid ``neg * (2 * pos_above + pos) / (2 P N)``.
     """
     g = score_groups(scored, score, label)
-    area = F.sum(F.col("neg") * (2 * F.col("pos_above") + F.col("pos"))).cast("double")
+    area = F.sum(F.col("neg").cast("double") * (2 * F.col("pos_above") + F.col("pos")))
     sums = g.agg(F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
                  F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"), area.alias("_area"))
     return sums.select(

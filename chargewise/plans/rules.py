@@ -14,6 +14,16 @@ def rule_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("transaction_id", "user_id", "r1", "r2", "r3", "rule_fired")
 
 
+def rule_decisions_recent_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment's chargeback rule as coded (at least 7 days old) and as documented (within the last 7 days).
+
+    ``fired_coded`` and ``fired_recent`` are the first rule that denies it under either.
+    """
+    flagged = rules.live_rule_flags(payments(spark, data_dir, ["user_id", "has_cbk"]), chargeback_mode="both")
+    return flagged.select("transaction_id", "user_id", flagged["r1"].alias("r1_coded"), "r1_recent",
+                          flagged["rule_fired"].alias("fired_coded"), rules.first_rule("r1_recent").alias("fired_recent"))
+
+
 def rule_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-test of the rule order: payments and chargeback share per first rule."""
     return rules.rule_hit_rates(rules.live_rule_flags(payments(spark, data_dir, ["user_id", "has_cbk"])))
