@@ -28,7 +28,7 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 1
 PIECES_PER_PART = 200_000
 MAX_TURNS = 5
-MAX_WORDS = 300_000
+MAX_WORDS = 1_000_000
 CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, not to the tokenizer
 
 
