@@ -1,12 +1,13 @@
 """Incremental screening of the payment export read as a stream.
 
-Each micro-batch adds its rows to a stored history. A payment is screened and
-emitted once its time is older than the newest time seen minus the allowed
-lateness, so rows arriving late (within that allowance) are part of the
-history of the payments after them; whatever remains is emitted when the
-stream is finalized. Emitted ids are recorded, so a payment is emitted once
-across micro-batches, replays and restarts. Each emission screens only the
-stored rows of the cards and accounts it emits for.
+Each micro-batch adds its rows to a stored history. A later row can change the
+result of any payment dated after it, so payments are screened and emitted when
+the stream is finalized, and the results equal those of the batch job however
+late a row arrives. Where lateness is known to be bounded, ``lateness_days`` lets
+a payment be emitted as soon as it is that much older than the newest one seen;
+rows arriving later than that no longer change it. Emitted ids are recorded, so a
+payment is emitted once across micro-batches, replays and restarts. Each emission
+screens only the stored rows of the cards and accounts it emits for.
 """
 
 from __future__ import annotations
@@ -35,11 +36,11 @@ def payment_stream(spark: SparkSession, feed_dir: str, files_per_batch: int = 1)
 class ScreeningState:
     """Stored rows seen so far and screening results emitted so far."""
 
-    def __init__(self, spark: SparkSession, root: str, lateness_days: float = 30.0):
+    def __init__(self, spark: SparkSession, root: str, lateness_days: float | None = None):
         self.spark = spark
         self.rows_dir = f"{root}/rows"
         self.emitted_dir = f"{root}/emitted"
-        self.lateness_us = int(lateness_days * DAY_US)
+        self.lateness_us = None if lateness_days is None else int(lateness_days * DAY_US)
 
     def _read(self, path: str, schema) -> DataFrame:
         if fs_exists(self.spark, path):
@@ -69,8 +70,11 @@ class ScreeningState:
 
         A payment's reasons depend only on its card's and its account's rows,
         so only the stored rows of the cards and accounts of the payments
-        being emitted are screened.
+        being emitted are screened. Without a bound on lateness, payments are
+        settled at the end of the stream (``final``).
         """
+        if self.lateness_us is None and not final:
+            return
         history = one_row_per_payment(self.rows())
         us = epoch_micros("transaction_date")
         due = history.join(self.emitted(other_than=batch_id).select("transaction_id"), "transaction_id", "left_anti")
