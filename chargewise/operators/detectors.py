@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargewise.functions.columns import epoch_micros, hour_of_day, minutes_between
-from chargewise.functions.stats import approx_quantiles, quantiles
+from chargewise.functions.stats import approx_quantiles
+from chargewise.operators.ranking import group_quantiles
 from chargewise.operators.sequence import sequence_measures
 from chargewise.session import shared_dir
 
@@ -138,10 +139,13 @@ def device_amount_outliers(tx: DataFrame, factor: float = 1.0, approximate: bool
                            accuracy: int = 1000) -> DataFrame:
     """Payments above their device's third quartile plus ``factor`` IQRs (upper side only)."""
     rows = tx.where(F.col("device_id").isNotNull() & F.col("transaction_amount").isNotNull())
-    # The approximate quantile takes the rank below where a rank is whole; the hair above 0.25 takes the next.
-    q = (approx_quantiles("transaction_amount", (0.25 + 1e-9, 0.75), accuracy) if approximate
-         else quantiles("transaction_amount", (0.25, 0.75)))
-    fences = rows.groupBy("device_id").agg(q.alias("q")).select(
+    if approximate:
+        # The approximate quantile takes the rank below where a rank is whole; the hair above 0.25 takes the next.
+        q = rows.groupBy("device_id").agg(
+            approx_quantiles("transaction_amount", (0.25 + 1e-9, 0.75), accuracy).alias("q"))
+    else:
+        q = group_quantiles(rows, ["device_id"], "transaction_amount", (0.25, 0.75))
+    fences = q.select(
         "device_id", (F.col("q")[1] + F.lit(factor) * (F.col("q")[1] - F.col("q")[0])).alias("upper_fence"))
     return (rows.join(fences, "device_id").where(F.col("transaction_amount") > F.col("upper_fence"))
             .select("transaction_id", "device_id", "transaction_amount", "upper_fence"))

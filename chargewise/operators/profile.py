@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chargewise.functions.columns import hour_of_day, weekday_monday0, weekday_name
 from chargewise.functions.stats import QUARTILES, approx_quantiles, quantiles
+from chargewise.operators.ranking import group_quantiles
 
 
 def _unpivot_columns(df: DataFrame, stats: DataFrame, distinct_prefix: str) -> DataFrame:
@@ -45,12 +46,15 @@ def approx_profile_columns(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def describe_numeric(df: DataFrame, value: str) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max; NULLs ignored."""
-    q = quantiles(value)
-    return df.agg(
-        F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"),
-        F.min(value).cast("double").alias("min"), q.alias("q"), F.max(value).cast("double").alias("max"),
-    ).select("n", "mean", "std", "min", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
-             F.col("q")[2].alias("q75"), "max")
+    keyed = df.select(F.lit(0).alias("_all"), value)
+    totals = keyed.agg(
+        F.lit(0).alias("_all"), F.count(value).alias("n"), F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("std"), F.min(value).cast("double").alias("min"),
+        F.max(value).cast("double").alias("max"))
+    q = group_quantiles(keyed, ["_all"], value)
+    return totals.join(q, "_all", "left").select(
+        "n", "mean", "std", "min", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
+        F.col("q")[2].alias("q75"), "max")
 
 
 def class_balance(tx: DataFrame) -> DataFrame:
@@ -71,7 +75,8 @@ def amount_by_label(tx: DataFrame) -> DataFrame:
     payments for the whisker pass.
     """
     rows = tx.where(F.col("has_cbk").isNotNull() & F.col("transaction_amount").isNotNull())
-    q = rows.groupBy("has_cbk").agg(F.count(F.lit(1)).alias("n"), quantiles("transaction_amount").alias("q"))
+    q = rows.groupBy("has_cbk").agg(F.count(F.lit(1)).alias("n")).join(
+        group_quantiles(rows, ["has_cbk"], "transaction_amount"), "has_cbk")
     q = q.select("has_cbk", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                  F.col("q")[2].alias("q3"))
     a = F.col("transaction_amount")

@@ -1,6 +1,6 @@
-"""Global positions without a single-partition window.
+"""Global positions and exact quantiles without a single-partition window.
 
-A global rank over a large table must not sort it in one task. Both helpers
+A global rank over a large table must not sort it in one task. The helpers
 split the order into ranges, count each range (a table with one row per
 range), turn those counts into offsets, and number rows within their range.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargewise.functions.stats import QUARTILES
 from chargewise.session import shared_dir
 
 HASH_BITS = 53
@@ -61,3 +62,35 @@ def hash_positions(df: DataFrame, group: list[str], id_col: str, seed: int, out:
         "_local", F.row_number().over(Window.partitionBy(*group, "_b").orderBy("_u", id_col)) - 1)
     return (local.join(offsets, [*group, "_b"])
             .withColumn(out, F.col("_off") + F.col("_local")).drop("_u", "_b", "_local", "_off"))
+
+
+def group_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES) -> DataFrame:
+    """Exact quantiles ``q`` (an array) of ``value`` per group, interpolated at position ``p * (n - 1)``.
+
+    Rows are first counted per distinct value. The values are then dealt to ranges,
+    whose totals say how many rows lie below each range, so a group of any size is
+    spread over many tasks. Rows with a NULL key or value are left out.
+    """
+    shared_dir(df.sparkSession)
+    counts = (df.dropna(subset=[*keys, value]).groupBy(*keys, F.col(value).cast("double").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    ranged = counts.repartitionByRange(*keys, "_v").checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    group, earlier = Window.partitionBy(*keys), (Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*keys, "_pid").agg(F.sum("_n").alias("_size")).select(
+        *keys, "_pid", F.sum("_size").over(group).alias("_total"),
+        F.coalesce(F.sum("_size").over(group.orderBy("_pid").rowsBetween(*earlier)), F.lit(0)).alias("_off"))
+    local = F.sum("_n").over(Window.partitionBy(*keys, "_pid").orderBy("_v").rowsBetween(*earlier))
+    placed = (ranged.withColumn("_local", F.coalesce(local, F.lit(0))).join(offsets, [*keys, "_pid"])
+              .withColumn("_first", F.col("_off") + F.col("_local")))
+
+    def value_at(position):
+        return F.max(F.when((position >= F.col("_first")) & (position < F.col("_first") + F.col("_n")), F.col("_v")))
+
+    aggregates, results = [], []
+    for i, p in enumerate(probs):
+        at = F.lit(float(p)) * (F.col("_total") - 1)
+        aggregates += [value_at(F.floor(at)).alias(f"_low{i}"), value_at(F.ceil(at)).alias(f"_high{i}"),
+                       F.max(at - F.floor(at)).alias(f"_part{i}")]
+        low, high, part = (F.col(f"_{side}{i}") for side in ("low", "high", "part"))
+        results.append(F.when(low == high, low).otherwise((1 - part) * low + part * high))
+    return placed.groupBy(*keys).agg(*aggregates).select(*keys, F.array(*results).alias("q"))
