@@ -81,24 +81,17 @@ def classify(df: DataFrame, p: str = "p", threshold: float = THRESHOLD) -> DataF
                            "predicted_class": F.col(p) >= F.lit(threshold)})
 
 
-ROWS_PER_PARTITION = 250_000
+PARTITIONS_SETTING = "spark.chargewise.trainingPartitions"
 
 
-def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Training rows in about one partition per ``rows_per_partition`` rows.
+def training_partitions(df: DataFrame) -> DataFrame:
+    """Training rows in as many partitions as ``spark.chargewise.trainingPartitions`` says (8 if unset).
 
-    Tree learners run several jobs per round; on small inputs most of their
-    time goes to scheduling many near-empty tasks, and on large inputs each
-    task stays bounded.
+    Tree learners sample rows per partition, so a fitted model depends on their
+    number. It is therefore a setting and never follows from the row count. Give
+    a large cluster about one partition per core, and a few million rows each.
     """
-    n = df.count()
-    target = max(1, -(-n // rows_per_partition))
-    parts = df.rdd.getNumPartitions()
-    if target < parts:
-        return df.coalesce(target)
-    if target > parts:
-        return df.repartition(target)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get(PARTITIONS_SETTING, "8")))
 
 
 def fit_boosted(train: DataFrame, *, rounds: int, depth: int, rate: float, subsample: float,
@@ -110,7 +103,7 @@ def fit_boosted(train: DataFrame, *, rounds: int, depth: int, rate: float, subsa
                         maxBins=64, checkpointInterval=50)
     if weight_col:
         gbt = gbt.setWeightCol(weight_col)
-    return gbt.fit(right_sized(train))
+    return gbt.fit(training_partitions(train))
 
 
 def weighted_training_rows(train: DataFrame, label: str = "has_cbk") -> DataFrame:

@@ -1,6 +1,9 @@
 """Model invariants on the smallest tables, with few boosting rounds."""
 
+import itertools
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -76,3 +79,55 @@ def test_soft_vote_is_the_mean(spark):
                                        boosted_rounds=5, logistic_iterations=20).toPandas()
     assert np.allclose(out.p_vote, (out.p_forest + out.p_boosted + out.p_logistic) / 3, atol=1e-9)
     assert (out.predicted_class == (out.p_vote >= 0.3)).all()
+
+
+def _shapley_by_orders(forest, x, features):
+    """Shapley values of one row by their definition: the mean gain of knowing a feature over all orders."""
+    def expected(node, known):
+        f = int(forest.feature[0, node])
+        if f < 0:
+            return forest.value[0, node]
+        left, right = forest.left[0, node], forest.right[0, node]
+        if f in known:
+            return expected(left if x[f] <= forest.threshold[0, node] else right, known)
+        a, b = forest.cover[0, left], forest.cover[0, right]
+        return (a * expected(left, known) + b * expected(right, known)) / (a + b)
+
+    gains = np.zeros(features)
+    orders = list(itertools.permutations(range(features)))
+    for order in orders:
+        for i, f in enumerate(order):
+            gains[f] += expected(0, set(order[:i + 1])) - expected(0, set(order[:i]))
+    return gains / len(orders)
+
+
+def _random_tree(rng, depth, features):
+    """A full tree of random splits in which every level splits on its own feature, then on a random one."""
+    inner = 2 ** depth - 1
+    ids = np.arange(2 * inner + 1)
+    level = np.floor(np.log2(ids + 1)).astype(int)
+    split = ids < inner
+    cover = np.zeros(len(ids))
+    cover[~split] = rng.integers(1, 50, inner + 1)
+    for i in ids[split][::-1]:
+        cover[i] = cover[2 * i + 1] + cover[2 * i + 2]
+    feature = np.where(level < features, level, rng.integers(0, features, len(ids)))
+    return explain.Forest.from_nodes(pd.DataFrame({
+        "tree": 0, "id": ids, "value": rng.normal(size=len(ids)), "feature": np.where(split, feature, -1),
+        "threshold": rng.normal(size=len(ids)) / 2, "left": np.where(split, 2 * ids + 1, -1),
+        "right": np.where(split, 2 * ids + 2, -1), "cover": cover}), [1.0])
+
+
+def test_attributions_are_shapley_values():
+    rng = np.random.default_rng(3)
+    forest = _random_tree(rng, depth=7, features=5)
+    x = rng.normal(size=(6, 5))
+    want = np.array([_shapley_by_orders(forest, row, 5) for row in x])
+    assert np.allclose(forest.shap(x, 5), want, atol=1e-12)
+
+
+def test_a_tree_may_split_on_many_features():
+    rng = np.random.default_rng(4)
+    forest = _random_tree(rng, depth=14, features=14)
+    x = rng.normal(size=(4, 14))
+    assert np.allclose(forest.shap(x, 14).sum(axis=1) + forest.base_value(), forest.margin(x), atol=1e-9)
