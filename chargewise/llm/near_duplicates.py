@@ -145,7 +145,7 @@ def confirmed(queries: DataFrame, members: DataFrame, sets: DataFrame, percent:
 
     blocks = queries.groupBy("arena").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("blocks"))
     parts = members.groupBy("arena").agg(F.ceil(F.count("*") / MEMBERS_PER_PART).alias("parts"))
-    shape = blocks.join(parts, "arena")
+    shape = if_small(stored(blocks.join(parts, "arena")))
 
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
@@ -156,7 +156,8 @@ def confirmed(queries: DataFrame, members: DataFrame, sets: DataFrame, percent:
     met = (members.join(shape, "arena")
            .select("arena", every("blocks").alias("block"), F.pmod(F.xxhash64("row"), "parts").alias("part"), "row",
                    "root"))
-    return (asked.union(met).join(sets, "row").select("arena", "block", "part", "row", "root", "shingles")
+    return (sets.join(if_small(stored(asked.union(met))), "row")
+            .select("arena", "block", "part", "row", "root", "shingles")
             .repartition("arena", "block", "part")
             .sortWithinPartitions("arena", "block", "part", F.asc_nulls_first("root"))
             .mapInArrow(run, "hub long, row long"))
@@ -189,15 +190,17 @@ def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     Each step replaces every group by its smallest neighbour, which at least
     halves the groups still connected.
     """
-    edges = (links.join(groups, "row").select("hub", F.col("root").alias("a"))
-             .join(groups.withColumnRenamed("row", "hub"), "hub").select("a", F.col("root").alias("b")))
+    known = if_small(groups)
+    edges = (links.join(known, "row").select("hub", F.col("root").alias("a"))
+             .join(known.withColumnRenamed("row", "hub"), "hub").select("a", F.col("root").alias("b")))
     while True:
         edges = stored(edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                        .distinct())
         if edges.isEmpty():
             return stored(groups)
         both = edges.union(edges.select("b", "a"))
-        smallest = stored(both.groupBy(F.col("a").alias("old")).agg(F.least(F.min("b"), F.first("a")).alias("new")))
+        smallest = if_small(stored(both.groupBy(F.col("a").alias("old"))
+                                   .agg(F.least(F.min("b"), F.first("a")).alias("new"))))
         groups = (groups.join(smallest, F.col("root") == F.col("old"), "left")
                   .select("row", F.coalesce("new", "root").alias("root")))
         edges = (edges.join(smallest, F.col("a") == F.col("old")).select(F.col("new").alias("a"), "b")
@@ -214,7 +217,8 @@ def linked_groups(classes: DataFrame, docs: DataFrame, words: int, percent: int)
     shared = banded.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
     banded = stored(banded.join(shared, "key"))
     groups = stored(banded.select("row").distinct().select("row", F.col("row").alias("root")))
-    near = stored(classes.select("row", "n", "bands", "bits").join(groups.select("row"), "row", "left_semi"))
+    near = if_small(stored(classes.select("row", "n", "bits").join(if_small(groups).select("row"), "row", "left_semi")),
+                    rows=100_000)
 
     def to_sets(batch: pa.RecordBatch) -> dict:
         parts = []
@@ -230,17 +234,18 @@ def linked_groups(classes: DataFrame, docs: DataFrame, words: int, percent: int)
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
     sets = stored(map_batches(texts.select("row", "text"), to_sets, "row long, shingles array<long>"))
 
-    def open_bands(turn: int) -> DataFrame:
+    def open_bands(members: DataFrame, turn: int) -> DataFrame:
         """Bands with several groups: the largest group and one of its members, another in each round."""
         order = F.xxhash64(F.lit(turn), "row")
         first = F.min(F.struct(order.alias("order"), "row")).alias("first")
-        sizes = banded.join(groups, "row").groupBy("key", "root").agg(F.count("*").alias("size"), first)
+        sizes = members.groupBy("key", "root").agg(F.count("*").alias("size"), first)
         largest = F.max(F.struct("size", (-F.col("first.order")).alias("order"), F.col("root"), F.col("first.row")))
         return (sizes.groupBy("key").agg(largest.alias("top"), F.count("*").alias("groups")).filter("groups > 1")
                 .select("key", F.col("top.root").alias("main"), F.col("top.row").alias("hub")))
 
     for turn in range(HUB_ROUNDS):
-        met = (banded.join(groups, "row").join(open_bands(turn), "key").filter("root != main")
+        members = banded.join(if_small(groups), "row")
+        met = (members.join(open_bands(members, turn), "key").filter("root != main")
                .filter("row != hub").select("row", "hub").distinct())
         a, b = near.alias("a"), near.alias("b")
         scored = (met.join(a, F.col("a.row") == met["row"]).join(b, F.col("b.row") == met["hub"])
@@ -249,13 +254,14 @@ def linked_groups(classes: DataFrame, docs: DataFrame, words: int, percent: int)
         best = stored(scored.groupBy("row").agg(F.max(F.struct("likeness", "hub")).alias("top"))
                       .select(F.col("top.hub").alias("hub"), "row"))
         links = stored(confirmed(best.select(F.col("hub").alias("arena"), F.col("hub").alias("row")).distinct(),
-                                 best.join(groups, "row").select(F.col("hub").alias("arena"), "row", "root"),
+                                 best.join(if_small(groups), "row").select(F.col("hub").alias("arena"), "row", "root"),
                                  sets, percent))
         if links.isEmpty():
             break
         groups = merged(groups, links)
 
-    left = stored(banded.join(groups, "row").join(open_bands(HUB_ROUNDS), "key")
+    members = banded.join(if_small(groups), "row")
+    left = stored(members.join(open_bands(members, HUB_ROUNDS), "key")
                   .select(F.col("main").alias("arena"), "row", "root").distinct())
     links = stored(confirmed(left.filter("root != arena").select("arena", "row"), left, sets, percent))
     return merged(groups, links)
