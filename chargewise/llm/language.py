@@ -5,6 +5,8 @@ affixes and byte n-grams (windows of three bytes, word ends included) and of the
 word itself; learnt transitions between neighbouring words make switches
 within a text costly but possible. Forward and backward sums give each word's
 probabilities, and a document's language is the one with the highest mean.
+Scripts written without spaces, such as Chinese, Japanese and Thai, count every
+character as a word.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import fold, map_batches, read_table, text_key, without
-from .words import LOWER, SPACE, Texts, find_words, row_sums, span_hashes, text_slices
+from .words import LOWER, SPACE, Texts, Words, row_sums, span_hashes, text_slices
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -27,6 +29,13 @@ SEGMENT_WORDS, SEGMENTS = 8, 4
 STEPS, RATE = 60, 0.3
 SLICE_BYTES = 4 << 20
 _PLAIN = np.where(SPACE, np.uint8(32), LOWER)
+# Thai to Burmese, Khmer, Tai Le to New Tai Lue, Tai Tham, Chinese and Japanese with their full-width forms.
+UNSPACED = ((0xE00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x2E80, 0x312F), (0x3190, 0x9FFF),
+            (0xF900, 0xFAFF), (0xFF00, 0xFF9F), (0x20000, 0x3FFFF))
+_UNSPACED = np.zeros(1 << 16, bool)  # by the first two bytes of a character
+for _low, _high in UNSPACED:
+    for _code in range(_low, _high + 1, 32):
+        _UNSPACED[int.from_bytes(chr(_code).encode()[:2])] = True
 
 
 class Features(NamedTuple):
@@ -37,12 +46,27 @@ class Features(NamedTuple):
     first: np.ndarray
 
 
+def find_units(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Words of rows that end in a space, and single characters where a script has no spaces."""
+    word = data != 32
+    begins = word.copy()
+    begins[1:] &= ~word[:-1]
+    at = np.flatnonzero(data[:-1] >= 0xE0)
+    at = at[_UNSPACED[data[at].astype(np.int64) << 8 | data[at + 1]]]
+    begins[at] = True
+    begins[np.minimum(at + 3 + (data[at] >= 0xF0), len(data) - 1)] = True
+    begins &= word
+    ends = word[:-1] & (begins[1:] | ~word[1:])
+    starts = np.flatnonzero(begins)
+    return Words(starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets))
+
+
 def features(texts: Texts) -> Features:
     """Windows cover the byte before a word to the byte after it; rows are set apart by spaces."""
     gaps = np.repeat(np.arange(1, texts.rows + 1), np.diff(texts.offsets))
     data = np.full(len(texts.data) + texts.rows + 2, 32, np.uint8)
     data[np.arange(len(texts.data)) + gaps] = _PLAIN[texts.data]
-    found = find_words(Texts(0, data, np.append(texts.offsets[:-1] + np.arange(texts.rows), len(data))))
+    found = find_units(data, np.append(texts.offsets[:-1] + np.arange(texts.rows), len(data)))
     if not len(found.starts):
         return Features(*(np.zeros(0, np.int64),) * 3, found.first)
     grams = data[:-2].astype(np.uint32) << 16 | data[1:-1].astype(np.uint32) << 8 | data[2:]
@@ -95,7 +119,7 @@ def train(texts: pa.Array, languages: list[str]) -> Model:
     """Fit weights and transitions by full-batch AdaGrad on code-switched sequences.
 
     The sequences are made of short runs of words from different texts, so that
-    both staying in a language and switching occur.
+    both staying in a language and switching occur. Every word of the texts is used.
     """
     labels = sorted(set(languages))
     weights = np.zeros((2 * BUCKETS, len(labels)), np.float32)
@@ -105,16 +129,17 @@ def train(texts: pa.Array, languages: list[str]) -> Model:
     (rows,) = text_slices(texts, 1 << 40)
     found = features(rows)
     gold = np.repeat(np.searchsorted(labels, languages), np.diff(found.first))
-    runs = np.concatenate([np.arange(a, b - SEGMENT_WORDS + 1, SEGMENT_WORDS)
-                           for a, b in zip(found.first[:-1], found.first[1:])])
-    runs = np.random.default_rng(5).permutation(runs)[:len(runs) // SEGMENTS * SEGMENTS]
-    if not len(runs):
+    runs = [np.arange(start, min(start + SEGMENT_WORDS, b)) for a, b in zip(found.first[:-1], found.first[1:])
+            for start in range(a, b, SEGMENT_WORDS)]
+    if not runs:
         return model
-    order = (runs[:, None] + np.arange(SEGMENT_WORDS)).ravel()
-    length = SEGMENT_WORDS * SEGMENTS
-    first = np.arange(0, len(order) + 1, length)
+    runs = [runs[k] for k in np.random.default_rng(5).permutation(len(runs))]
+    order = np.concatenate(runs)
+    ends = np.cumsum([len(run) for run in runs])
+    first = np.unique(np.concatenate([[0], ends[SEGMENTS - 1::SEGMENTS], ends[-1:]]))
     truth = np.eye(len(labels), dtype=np.float32)[gold[order]]
-    inner = np.arange(len(order)) % length > 0
+    inner = np.ones(len(order), bool)
+    inner[first[:-1]] = False
     observed = truth[np.flatnonzero(inner) - 1].T @ truth[inner]
     owner = np.repeat(np.arange(len(found.words)), np.diff(np.append(found.starts, len(found.windows))))
     squares, move_squares = np.full_like(weights, 1e-6), np.full_like(model.transitions, 1e-6)
@@ -128,7 +153,7 @@ def train(texts: pa.Array, languages: list[str]) -> Model:
             squares[:, k] += (1e3 * step) ** 2
             weights[:, k] += RATE * 1e3 * step / np.sqrt(squares[:, k] + 1e-4)
         pairs = guess[np.flatnonzero(inner) - 1].T @ guess[inner]
-        moves = (observed - pairs) / inner.sum()
+        moves = (observed - pairs) / max(inner.sum(), 1)
         move_squares += moves ** 2
         model.transitions[...] += RATE * moves / np.sqrt(move_squares)
     return model

@@ -105,6 +105,22 @@ def test_language_of_code_switched_words(spark):
     assert 0.55 < found[4]["score"] < 0.8 < found[0]["score"]
 
 
+def test_languages_without_spaces_are_learnt(spark):
+    """Made-up sentences; Chinese, Japanese and Thai have no spaces, and the last English texts have three words."""
+    rng = random.Random(14)
+    signs = {"zh": "的一是不了在人有我他这中大来上国们到说时", "ja": "のにはをたがでてとしれさ日本語人大中国上",
+             "th": "กาขคงจชซณดตถทนบปผพมยรลวสหอะิี", "en": None}
+
+    def text(lang):
+        return "".join(rng.choices(signs[lang], k=60)) + "。" if signs[lang] else sentence(rng, 3)
+
+    rows = [(k, text(lang), lang, None, "") for k, lang in enumerate(list(signs) * 40)]
+    model = language.fit(spark.createDataFrame(rows, SCHEMA))
+    tests = [(k, text(lang), lang, None, "") for k, lang in enumerate(list(signs) * 10)]
+    found = language.identify(spark.createDataFrame(tests, SCHEMA), model).collect()
+    assert all(r["lang_pred"] == r["lang"] and r["score"] > 0.5 for r in found)
+
+
 def brute_components(rows):
     sets = []
     for _, text, *_ in rows:
