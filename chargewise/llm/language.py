@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import fold, map_batches, read_table, text_key, without
+from .tables import fold, map_batches, read_table, stored, text_key, without
 from .words import LOWER, SPACE, Texts, Words, row_sums, span_hashes, text_slices
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
-TRAINING_ROWS = 4_000
+TRAINING_ROWS, LEAST_ROWS = 4_000, 100
 SPAN_CHARS = 400
 SEGMENT_WORDS, SEGMENTS = 8, 4
 STEPS, RATE = 60, 0.3
@@ -160,13 +160,21 @@ def train(texts: pa.Array, languages: list[str]) -> Model:
 
 
 def fit(docs: DataFrame, rows: int = TRAINING_ROWS) -> Model | None:
-    """Learn from about ``rows`` documents with text and ``lang``, a span of 400 characters of each."""
-    usable = docs.select("doc_id", "text", "lang").dropna()
-    share = max(1, usable.select("doc_id", "lang").count() // rows)
+    """Learn every ``lang`` from documents with a letter, a span of 400 characters of each.
+
+    The languages share ``rows`` documents evenly, but each gives about 100 at
+    least, or all it has. So a rare language is learnt however large the others are.
+    """
+    usable = (docs.select("text", "lang", F.xxhash64("doc_id", "text").alias("key"))
+              .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
+    sizes = stored(usable.groupBy("lang").agg(F.count("*").alias("n"), F.min("key").alias("lowest")))
+    bound = max(LEAST_ROWS, rows // max(1, sizes.count()))
+    chosen = (F.pmod("key", "n") < bound) | (F.col("key") == F.col("lowest"))
     room = F.greatest(F.length("text") - SPAN_CHARS, F.lit(0)) + 1
-    sample = (usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-              .select(F.substring("text", F.pmod(F.xxhash64("text"), room).cast("int") + 1, F.lit(SPAN_CHARS))
-                      .alias("text"), "lang").toArrow().combine_chunks())
+    sample = (usable.join(F.broadcast(sizes), "lang").filter(chosen)
+              .select("key", F.substring("text", F.pmod(F.xxhash64("text"), room).cast("int") + 1, F.lit(SPAN_CHARS))
+                      .alias("text"), "lang").dropDuplicates(["key", "lang"]).toArrow()
+              .sort_by([("lang", "ascending"), ("key", "ascending")]).combine_chunks())
     return train(sample["text"].combine_chunks(), sample["lang"].to_pylist()) if sample.num_rows else None
 
 

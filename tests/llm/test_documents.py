@@ -121,6 +121,12 @@ def test_languages_without_spaces_are_learnt(spark):
     assert all(r["lang_pred"] == r["lang"] and r["score"] > 0.5 for r in found)
 
 
+def test_rare_languages_are_learnt(spark):
+    rng = random.Random(15)
+    rows = [(k, sentence(rng, 9), "rare" if k % 1000 == 7 else "common", None, "") for k in range(3000)]
+    assert language.fit(spark.createDataFrame(rows, SCHEMA), 30).labels == ["common", "rare"]
+
+
 def brute_components(rows):
     sets = []
     for _, text, *_ in rows:
