@@ -217,18 +217,16 @@ def document_perplexity(docs: DataFrame, training_ids: DataFrame, frequent: int
             .drop("_row", "_sum", "_rare", "_rest"))
 
 
-def classify_fluency(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE,
-                     label_bound: int = 200_000) -> DataFrame:
+def classify_fluency(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """One row per document: ``perplexity``, its language's ``threshold``, and ``kept``.
 
-    The model learns from four fifths of the trusted documents (``quality`` 1 in
-    ``labels``, about ``label_bound`` at most). The others set each language's
-    threshold, the given quantile of their perplexity. Languages without any,
+    The model learns from four fifths of all trusted documents (``quality`` 1 in
+    ``labels``). The others set each language's threshold, the given quantile of their perplexity. Languages without any,
     null included, use the quantile over all languages; without trusted
     documents everything is kept. Texts under five bytes are not kept.
     """
     docs = docs.select("doc_id", "lang", "text", text_key())
-    trusted = stored(labelled(labels, "quality", 1, label_bound))
+    trusted = stored(labelled(labels, "quality", 1))
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(5)) == 0
     scored = stored(document_perplexity(docs, trusted.filter(~held_out)))
     judges = with_flag(scored, trusted.filter(held_out), "judge").filter("judge AND perplexity IS NOT NULL")

@@ -129,16 +129,15 @@ def best_threshold(scored: DataFrame, good: DataFrame, bad: DataFrame) -> float:
     return float((counts["step"].iloc[int(np.argmax(caught))] + 1) * SCORE_STEP) if caught.max() > 0 else float("-inf")
 
 
-def apply_quality_rules(docs: DataFrame, labels: DataFrame, label_bound: int = 200_000) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: its measures, ``base_failed``, ``score``, ``threshold`` and ``kept``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null
     text has no words. Texts under 4 bytes score 0. ``labels`` has ``doc_id``
-    and ``quality`` (1 good, 0 bad), of which about ``label_bound`` ids of each
-    kind are used; repeated ids count once.
+    and ``quality`` (1 good, 0 bad); all are used, and repeated ids count once.
     """
     docs = docs.select("doc_id", "text")
-    good, bad = labelled(labels, "quality", 1, label_bound), labelled(labels, "quality", 0, label_bound)
+    good, bad = stored(labelled(labels, "quality", 1)), stored(labelled(labels, "quality", 0))
     ratios = log_ratios(with_flag(docs, good, "trusted"))
 
     def score(batch: pa.RecordBatch) -> dict:

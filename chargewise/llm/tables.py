@@ -30,20 +30,14 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
     return df.mapInArrow(run, schema)
 
 
-def labelled(labels: DataFrame, column: str, value: int, bound: int) -> DataFrame:
-    """Ids of at most about ``bound`` documents with the given label, as ``doc_id``.
-
-    Above the bound the ids are thinned evenly by hash, the same ones each time,
-    so the result is small enough to broadcast whatever the size of ``labels``.
-    """
-    ids = labels.filter(F.col(column) == value).select("doc_id").dropna().distinct()
-    n = ids.count()
-    return ids if n <= bound else ids.filter(F.pmod(F.xxhash64("doc_id"), F.lit(n)) < bound)
+def labelled(labels: DataFrame, column: str, value: int) -> DataFrame:
+    """Distinct ids of all documents with the given label, as ``doc_id``."""
+    return labels.filter(F.col(column) == value).select("doc_id").dropna().distinct()
 
 
 def with_flag(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """Add a boolean column that tells whether ``doc_id`` is among a bounded set of ids."""
-    flagged = F.broadcast(ids.select(F.col("doc_id").alias("_id"), F.lit(True).alias("_in")))
+    """Add a boolean column that tells whether ``doc_id`` is among distinct ids, however many there are."""
+    flagged = if_small(ids.select(F.col("doc_id").alias("_id"), F.lit(True).alias("_in")))
     joined = docs.join(flagged, docs["doc_id"] == flagged["_id"], "left")
     return joined.select(*[docs[c] for c in docs.columns], F.coalesce("_in", F.lit(False)).alias(name))
 

@@ -76,6 +76,15 @@ def test_classifier_keeps_every_row_and_rejects_other_symbols(spark, labels):
     assert sum(rows[k]["kept"] for k in range(60)) >= 55
 
 
+def test_trusted_text_counts_whatever_the_number_of_labels(spark):
+    rng = random.Random(16)
+    docs = spark.createDataFrame([(k, sentence(rng, 40), "en", None, "") for k in range(40)], SCHEMA)
+    few, many = (spark.range(n).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")) for n in (40, 600_000))
+    for operator, column in ((fluency.classify_fluency, "perplexity"), (quality_rules.apply_quality_rules, "score")):
+        a, b = ({r["doc_id"]: r[column] for r in operator(docs, labels).collect()} for labels in (few, many))
+        assert a == pytest.approx(b, rel=1e-6)
+
+
 def test_perplexity_does_not_depend_on_the_frequent_table(spark):
     rng = random.Random(2)
     docs = spark.createDataFrame([(k, sentence(rng, 50), "en", None, "") for k in range(30)], SCHEMA)
