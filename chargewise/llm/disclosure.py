@@ -1,15 +1,17 @@
 """Removal of personal data and of the words that give it away.
 
 Addresses, card numbers and the like are found by pattern. The corpus then tells
-which words near such an entity reveal it: a word's disclosure is its pointwise
-mutual information with the entity, as a share of the entity's own information.
-It is 1 for a word that occurs with that entity only, and 0 for one that says
-nothing about it. Words above a threshold are generalised near the entity, and
-those above a higher one are removed. Everything is a DataFrame expression.
+which words of the same documents reveal such an entity: a word's disclosure is its
+pointwise mutual information with the entity, as a share of the entity's own
+information. It is 1 for a word that occurs with that entity only, and 0 for one
+that says nothing about it. Words above a threshold are generalised wherever they
+occur, and those above a higher one are removed. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +26,13 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "term")
 WORD = r"(?<![^\s])\p{L}{3,}+(?=[\s.,;:!?])"
-CONTEXT_CHARS = 100
-LEAST_CONTEXTS = 2
+CONTEXT_CHARS, CONTEXT_WORDS = 100, 8
 GENERALISE, REMOVE = 0.8, 0.95
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
-def matches(text: Column, kind: str, pattern: str) -> Column:
-    """All matches as an array of (start, kind, end, value); positions are code points."""
+def matches(text: Column, kind: str, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """Matches with a ``wanted`` value as an array of (start, kind, end, value); positions are code points."""
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
     def add(done: Column, pair: Column) -> Column:
@@ -39,7 +40,8 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
         end = start + F.length(pair["value"])
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
                         pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
+        found = F.when(wanted(pair["value"]), F.concat(done["found"], F.array(span))).otherwise(done["found"])
+        return F.struct(end.alias("at"), found.alias("found"))
 
     pairs = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(values)).alias("gap"), values.alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
@@ -77,65 +79,88 @@ def personal_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*parts))
 
 
-def contexts(text: Column, spans: Column) -> Column:
-    """For each span the entity, and the words near it that no span covers or repeats."""
-    def near(span: Column) -> Column:
+def entities(text: Column, spans: Column) -> Column:
+    """For each span the entity, and a hash of the text around it."""
+    def named(span: Column) -> Column:
         low = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
         around = F.substring(text, low + 1, span["end"] - low + CONTEXT_CHARS)
-        words = F.transform(matches(around, "term", WORD), lambda w: F.struct(
-            F.lower(w["value"]).alias("term"), (w["start"] + low).alias("start"), (w["end"] + low).alias("end")))
-        free = F.filter(words, lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
         entity = F.when(span["kind"] == 0, F.lower(span["value"])).otherwise(
             F.concat(span["kind"].cast("string"), F.lit(":"), digits(span["value"])))
-        return F.struct(entity.alias("entity"), F.xxhash64(around).alias("context"), free.alias("words"))
-    return F.transform(spans, near)
+        return F.struct(entity.alias("entity"), F.xxhash64(around).alias("context"))
+    return F.transform(spans, named)
+
+
+def words_of(text: Column, spans: Column) -> Column:
+    """All words outside the spans, in lower case and in order."""
+    def blank(done: Column, span: Column) -> Column:
+        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["out"], kept, F.lit(" ")).alias("out"))
+
+    rest = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), blank,
+                       lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    return F.regexp_extract_all(F.lower(F.when(F.size(spans) > 0, rest).otherwise(text)), F.lit(WORD), F.lit(0))
 
 
-def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """``disclosure`` of each (``entity``, ``term``) above the lower threshold.
+def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``disclosure`` of each ``term`` that reveals an entity anywhere in the corpus, above the lower threshold.
 
-    ``near`` has a row per entity and word near it. A pair must occur in two
-    different contexts, so that copies of one text prove nothing.
+    ``docs`` has a row per document with its ``words``, ``found`` one per document and
+    entity. Both the entity and the term must occur in two different contexts, in
+    different documents, so that copies of one text prove nothing.
     """
-    pairs = (near.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"),
-                                                F.countDistinct("row").alias("together"))
-             .filter(F.col("contexts") >= LEAST_CONTEXTS))
-    pairs = stored(pairs.join(near.groupBy("entity").agg(F.countDistinct("row").alias("with_entity")), "entity"))
+    shared = stored(found.groupBy("entity").agg(F.count("*").alias("with_entity"), F.min("context").alias("low"),
+                                                F.max("context").alias("high")).filter("low != high")
+                    .select("entity", "with_entity"))
+    owners = (found.join(if_small(shared), "entity").groupBy("row")
+              .agg(F.collect_list(F.struct("entity", "context", "with_entity")).alias("entities")))
+    near = F.transform("words", lambda word, k: F.struct(word.alias("term"), F.xxhash64(F.slice(
+        "words", F.greatest(k - CONTEXT_WORDS, F.lit(0)) + 1, F.lit(2 * CONTEXT_WORDS + 1))).alias("place")))
+    terms = (docs.join(if_small(stored(owners)), "row").select("row", "entities", F.explode(near).alias("w"))
+             .groupBy("row", "w.term").agg(F.min("w.place").alias("place"), F.first("entities").alias("entities")))
+    pairs = stored(terms.select("term", "place", F.explode("entities").alias("e")).groupBy("e.entity", "term")
+                   .agg(F.count("*").alias("together"), F.first("e.with_entity").alias("with_entity"),
+                        F.min("e.context").alias("a"), F.max("e.context").alias("b"),
+                        F.min("place").alias("c"), F.max("place").alias("d"))
+                   .filter("a != b AND c != d").select("term", "together", "with_entity"))
     if pairs.isEmpty():
-        return pairs.select("entity", "term", F.lit(0.0).alias("disclosure"))
-    every = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))))
-                        .alias("term"))
-    with_term = (every.join(if_small(pairs.select("term").distinct()), "term")
+        return pairs.select("term", F.lit(0.0).alias("disclosure"))
+    with_term = (docs.select(F.explode(F.array_distinct("words")).alias("term"))
+                 .join(if_small(pairs.select("term").distinct()), "term")
                  .groupBy("term").agg(F.count("*").alias("with_term")))
-    total = docs.count()
-    share = F.col("together") / F.greatest("with_term", "together")
-    information = F.log(F.lit(total) / F.col("with_entity"))
-    return (pairs.join(with_term, "term")
-            .withColumn("disclosure", F.when(information > 0, 1 + F.log(share) / information).otherwise(0.0))
-            .filter(F.col("disclosure") >= GENERALISE).select("entity", "term", "disclosure"))
+    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
+    disclosure = F.when(information > 0, 1 + F.log(F.col("together") / F.col("with_term")) / information).otherwise(0.0)
+    return (pairs.join(with_term, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+            .filter(F.col("disclosure") >= GENERALISE))
 
 
 def find_disclosures(docs: DataFrame) -> DataFrame:
     """``base`` and ``terms``, the spans of personal data and of words revealing it, per row of ``docs``.
 
     Rows are named by ``doc_id`` and ``text_hash``. A null text has no spans. A
-    term's value is empty if it is to be removed.
+    term is hidden wherever it occurs; its value is empty if it is to be removed.
     """
-    docs = docs.select("doc_id", "text", text_key())
     text = F.coalesce("text", F.lit(""))
-    found = docs.withColumn("base", personal_spans(text))
-    found = stored(found.select("doc_id", "text_hash", "base",
-                                F.when(F.size("base") > 0, contexts(text, F.col("base"))).alias("near"))
+    found = stored(docs.select("doc_id", text.alias("text"), text_key()).withColumn("base", personal_spans(F.col("text")))
                    .withColumn("row", F.monotonically_increasing_id()))
-    near = (found.select("row", F.explode("near").alias("n")).select("row", "n.entity", "n.context",
-                                                                    F.explode("n.words").alias("w"))
-            .select("row", "entity", "context", "w.*"))
-    terms = revealing_terms(docs, near)
-    span = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end",
-                    F.when(F.col("disclosure") >= REMOVE, "").otherwise("[term]").alias("value"))
-    by_row = (near.join(terms, ["entity", "term"]).groupBy("row", "start", "end")
-              .agg(F.max("disclosure").alias("disclosure")).groupBy("row").agg(F.collect_list(span).alias("terms")))
-    return (found.drop("near").join(by_row, "row", "left").drop("row")
+    worded = found.select("row", words_of(F.col("text"), F.col("base")).alias("words"))
+    owners = (found.filter(F.size("base") > 0).select("row", F.explode(entities(F.col("text"), F.col("base"))).alias("e"))
+              .groupBy("row", "e.entity").agg(F.min("e.context").alias("context")))
+    terms = stored(revealing_terms(worded, stored(owners)))
+    hits = (worded.select("row", F.explode(F.array_distinct("words")).alias("term")).join(if_small(terms), "term")
+            .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("hits")))
+
+    def hidden(span: Column) -> Column:
+        value = F.when(F.element_at("hits", F.lower(span["value"])) >= REMOVE, "").otherwise("[term]")
+        return F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"),
+                        value.alias("value"))
+
+    def free(span: Column) -> Column:
+        return ~F.exists("base", lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
+
+    revealing = matches(F.col("text"), "term", WORD, lambda value: F.map_contains_key("hits", F.lower(value)))
+    by_row = (found.join(if_small(stored(hits)), "row")
+              .select("row", F.transform(F.filter(revealing, free), hidden).alias("terms")))
+    return (found.select("doc_id", "text_hash", "base", "row").join(by_row, "row", "left").drop("row")
             .withColumn("terms", F.coalesce("terms", F.array().cast(f"array<{SPAN}>"))))
 
 

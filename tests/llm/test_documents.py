@@ -196,6 +196,16 @@ def test_words_that_reveal_an_entity_are_hidden(spark):
     assert all(texts[k] == text for k, text in rows[3:])
 
 
+def test_revealing_words_are_hidden_in_whole_documents(spark):
+    """Made-up letters: the name stands far from the address, and once in a text without it."""
+    rng = random.Random(17)
+    rows = [(k, f"{sentence(rng, 9)} Zorblat {sentence(rng, 90)} z@mail.example.com {sentence(rng, 9)}") for k in range(6)]
+    rows += [(6, f"{sentence(rng, 30)} Zorblat {sentence(rng, 9)}")] + [(k, sentence(rng, 40)) for k in range(7, 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r["doc_id"]: r["text"] for r in disclosure.hide_disclosures(spark, docs, "").collect()}
+    assert not any("Zorblat" in texts[k] for k in range(7)) and all("[email]" in texts[k] for k in range(6))
+
+
 def test_packing_is_exact_and_near_its_bound(spark, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = packing.pack_documents(odd, path, capacity=64).toPandas()
