@@ -25,7 +25,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "term")
-WORD = r"(?<![^\s])\p{L}{3,}+(?=[\s.,;:!?])"
+WORD = r"[\p{L}\p{M}\p{N}]++(?:[-_'’][\p{L}\p{M}\p{N}]++)*+"
 CONTEXT_CHARS, CONTEXT_WORDS = 100, 8
 GENERALISE, REMOVE = 0.8, 0.95
 SPAN = "struct<start:int,kind:int,end:int,value:string>"

@@ -206,6 +206,16 @@ def test_revealing_words_are_hidden_in_whole_documents(spark):
     assert not any("Zorblat" in texts[k] for k in range(7)) and all("[email]" in texts[k] for k in range(6))
 
 
+def test_names_of_every_form_are_hidden(spark):
+    """Made-up names and numbers: in brackets and quotes, with hyphen and digits, and at the end of a text."""
+    rng = random.Random(18)
+    rows = [(k, f"{sentence(rng, 20)} (Zorb-Lat7) z@mail.example.com \"Qy\" {sentence(rng, 9)} K4711") for k in range(6)]
+    rows += [(k, sentence(rng, 40)) for k in range(6, 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r["doc_id"]: r["text"] for r in disclosure.hide_disclosures(spark, docs, "").collect()}
+    assert not any(term in texts[k] for k in range(6) for term in ("Zorb", "Lat7", "Qy", "K4711"))
+
+
 def test_packing_is_exact_and_near_its_bound(spark, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = packing.pack_documents(odd, path, capacity=64).toPandas()
