@@ -30,8 +30,8 @@ from .words import LOWER, Texts, find_words, mix, row_sums, span_hashes, text_sl
 
 VOCABULARY = 1 << 20
 RELIABLE = 5  # counts above this are not discounted
-UNIT_BYTES = 16 << 20
-SHARD_TOKENS = 4_000_000
+UNIT_BYTES = 8 << 20
+SHARD_TOKENS = 2_000_000
 END = int(np.uint64(0xE4D0F7E87).view(np.int64))  # stands for the end of a text
 REST = 0  # code of all words outside the vocabulary
 BITS = 21
