@@ -66,6 +66,11 @@ def fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def fs_is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def fs_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below a folder (empty if it is missing)."""
     fs, p = _fs(spark, path)
