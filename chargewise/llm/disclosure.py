@@ -1,11 +1,12 @@
 """Removal of personal data and of the words that give it away.
 
 Addresses, card numbers and the like are found by pattern. The corpus then tells
-which words of the same documents reveal such an entity: a word's disclosure is its
-pointwise mutual information with the entity, as a share of the entity's own
-information. It is 1 for a word that occurs with that entity only, and 0 for one
-that says nothing about it. Words above a threshold are generalised wherever they
-occur, and those above a higher one are removed. Everything is a DataFrame expression.
+which words of the same documents reveal such an entity: a word's disclosure is the
+probability that a document with the word also has the entity, so that minus its
+logarithm is the uncertainty about the entity that is left to someone who reads the
+word. It doesn't depend on the size of the corpus. Words above a threshold are
+generalised wherever they occur, and those above a higher one are removed. Everything
+is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -63,11 +64,11 @@ def personal_spans(text: Column) -> Column:
     """Email addresses, IP addresses, card and phone numbers, in order of start."""
     none = F.array().cast(f"array<{SPAN}>")
     valid = {
-        "email": lambda s: F.lit(True),
-        "ip": lambda s: F.forall(F.split(s["value"], "\\."),
-                                 lambda part: part.rlike("^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$")),
-        "card": lambda s: F.length(digits(s["value"])).between(12, 19) & passes_luhn(digits(s["value"])),
-        "phone": lambda s: F.length(digits(s["value"])).between(9, 15),
+        "email": lambda value: F.lit(True),
+        "ip": lambda value: F.forall(F.split(value, "\\."),
+                                     lambda part: part.rlike("^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$")),
+        "card": lambda value: F.length(digits(value)).between(12, 19) & passes_luhn(digits(value)),
+        "phone": lambda value: F.length(digits(value)).between(9, 15),
     }
     mark = {"email": "@", "phone": "+", "ip": "."}
     parts = []
@@ -75,7 +76,7 @@ def personal_spans(text: Column) -> Column:
         possible = text.rlike("[0-9]") if kind != "email" else F.lit(True)
         if kind in mark:
             possible = F.contains(text, F.lit(mark[kind])) & possible
-        parts.append(F.when(possible, F.filter(matches(text, kind, pattern), valid[kind])).otherwise(none))
+        parts.append(F.when(possible, matches(text, kind, pattern, valid[kind])).otherwise(none))
     return F.sort_array(F.concat(*parts))
 
 
@@ -90,15 +91,25 @@ def entities(text: Column, spans: Column) -> Column:
     return F.transform(spans, named)
 
 
+def replaced(text: Column, spans: Column, new: Callable[[Column], Column]) -> Column:
+    """The text with each span, in order of start, replaced by its ``new`` value; of overlapping spans the first counts."""
+    def cut(done: Column, span: Column) -> Column:
+        piece = F.struct(done["at"].alias("from"), (span["start"] - done["at"]).alias("length"), new(span).alias("new"))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                        F.when(span["start"] < done["at"], done["pieces"])
+                        .otherwise(F.concat(done["pieces"], F.array(piece))).alias("pieces"))
+
+    none = F.array().cast("array<struct<from:int,length:int,new:string>>")
+    parts = F.aggregate(spans, F.struct(F.lit(0).alias("at"), none.alias("pieces")), cut, lambda done: F.concat(
+        F.transform(done["pieces"], lambda p: F.concat(F.substring(text, p["from"] + 1, p["length"]), p["new"])),
+        F.array(F.substring(text, done["at"] + 1, F.length(text)))))
+    return F.array_join(parts, "")
+
+
 def words_of(text: Column, spans: Column) -> Column:
     """All words outside the spans, in lower case and in order."""
-    def blank(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["out"], kept, F.lit(" ")).alias("out"))
-
-    rest = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), blank,
-                       lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.regexp_extract_all(F.lower(F.when(F.size(spans) > 0, rest).otherwise(text)), F.lit(WORD), F.lit(0))
+    rest = F.when(F.size(spans) > 0, replaced(text, spans, lambda span: F.lit(" "))).otherwise(text)
+    return F.regexp_extract_all(F.lower(rest), F.lit(WORD), F.lit(0))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -108,28 +119,26 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     entity. Both the entity and the term must occur in two different contexts, in
     different documents, so that copies of one text prove nothing.
     """
-    shared = stored(found.groupBy("entity").agg(F.count("*").alias("with_entity"), F.min("context").alias("low"),
-                                                F.max("context").alias("high")).filter("low != high")
-                    .select("entity", "with_entity"))
+    shared = stored(found.groupBy("entity").agg(F.min("context").alias("low"), F.max("context").alias("high"))
+                    .filter("low != high").select("entity"))
     owners = (found.join(if_small(shared), "entity").groupBy("row")
-              .agg(F.collect_list(F.struct("entity", "context", "with_entity")).alias("entities")))
+              .agg(F.collect_list(F.struct("entity", "context")).alias("entities")))
     near = F.transform("words", lambda word, k: F.struct(word.alias("term"), F.xxhash64(F.slice(
         "words", F.greatest(k - CONTEXT_WORDS, F.lit(0)) + 1, F.lit(2 * CONTEXT_WORDS + 1))).alias("place")))
     terms = (docs.join(if_small(stored(owners)), "row").select("row", "entities", F.explode(near).alias("w"))
              .groupBy("row", "w.term").agg(F.min("w.place").alias("place"), F.first("entities").alias("entities")))
     pairs = stored(terms.select("term", "place", F.explode("entities").alias("e")).groupBy("e.entity", "term")
-                   .agg(F.count("*").alias("together"), F.first("e.with_entity").alias("with_entity"),
+                   .agg(F.count("*").alias("together"),
                         F.min("e.context").alias("a"), F.max("e.context").alias("b"),
                         F.min("place").alias("c"), F.max("place").alias("d"))
-                   .filter("a != b AND c != d").select("term", "together", "with_entity"))
+                   .filter("a != b AND c != d").select("term", "together"))
     if pairs.isEmpty():
         return pairs.select("term", F.lit(0.0).alias("disclosure"))
     with_term = (docs.select(F.explode(F.array_distinct("words")).alias("term"))
                  .join(if_small(pairs.select("term").distinct()), "term")
                  .groupBy("term").agg(F.count("*").alias("with_term")))
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-    disclosure = F.when(information > 0, 1 + F.log(F.col("together") / F.col("with_term")) / information).otherwise(0.0)
-    return (pairs.join(with_term, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    return (pairs.join(with_term, "term").groupBy("term")
+            .agg(F.max(F.col("together") / F.col("with_term")).alias("disclosure"))
             .filter(F.col("disclosure") >= GENERALISE))
 
 
@@ -175,15 +184,10 @@ def sanitised(text: Column, base: Column, terms: Column) -> Column:
     """The text with personal data replaced by its kind, and revealing words generalised or removed."""
     names = F.array(*(F.lit(f"[{kind}]") for kind in KINDS))
 
-    def replace(done: Column, span: Column) -> Column:
-        new = F.when(span["kind"] == KINDS.index("term"), span["value"]).otherwise(F.element_at(names, span["kind"] + 1))
-        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < done["at"], done["out"]).otherwise(F.concat(done["out"], kept, new))
-                        .alias("out"))
+    def name(span: Column) -> Column:
+        return F.when(span["kind"] == KINDS.index("term"), span["value"]).otherwise(F.element_at(names, span["kind"] + 1))
 
-    return F.aggregate(F.sort_array(F.concat(base, terms)), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-                       replace, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    return replaced(text, F.sort_array(F.concat(base, terms)), name)
 
 
 def disclosure_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,11 +203,11 @@ def disclosure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def hide_disclosures(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with sanitised texts; ``n_chars`` follows the new text where the column exists."""
     found = find_disclosures(docs).filter((F.size("base") > 0) | (F.size("terms") > 0))
-    found = if_small(stored(found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "base", "terms")
-                            .dropDuplicates(["_id", "_hash"])))
+    found = if_small(stored(found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("base").alias("_base"),
+                                         F.col("terms").alias("_terms")).dropDuplicates(["_id", "_hash"])))
     same = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_hash"])
-    text = F.when(F.col("base").isNull(), F.col("text")).otherwise(sanitised(F.col("text"), F.col("base"), F.col("terms")))
-    clean = docs.join(found, same, "left").withColumn("text", text)
+    text = F.when(found["_base"].isNull(), docs["text"]).otherwise(sanitised(docs["text"], found["_base"], found["_terms"]))
+    clean = docs.join(found, same, "left").select(*[docs[c] for c in docs.columns if c != "text"], text.alias("text"))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(docs.columns)

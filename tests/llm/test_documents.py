@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 import tiktoken
@@ -289,3 +290,23 @@ def test_odd_and_empty_tables(odd, none, labels, operator):
     assert operator(odd, labels).count() == len(odd_rows())
     assert operator(none, labels).count() == 0
     assert operator(none, labels.limit(0)).count() == 0
+
+
+def test_ordinary_words_stay_where_an_address_is_rare(spark):
+    """Made-up texts: "harvest" stands in eight documents, two of them with an address."""
+    rng = random.Random(19)
+    rows = [(k, f"{sentence(rng, 20)} harvest {sentence(rng, 9)}" + " z@mail.example.com" * (k < 2)) for k in range(8)]
+    rows += [(k, sentence(rng, 30)) for k in range(8, 3000)]
+    docs = spark.createDataFrame([(k, text, "kept", "kept") for k, text in rows],
+                                 "doc_id long, text string, base string, terms string")
+    found = {r["doc_id"]: r for r in disclosure.hide_disclosures(spark, docs, "").collect()}
+    assert all("harvest" in found[k]["text"] for k in range(8)) and all(found[k]["text"] == rows[k][1] for k in range(2, 3000))
+    assert all(r["base"] == r["terms"] == "kept" for r in found.values())
+
+
+def test_texts_full_of_numbers_take_seconds(spark):
+    text = " ".join(f"{k}.5" for k in range(200_000)) + " call +49 170 1234567"
+    start = time.monotonic()
+    row = disclosure.find_disclosures(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [s["value"] for s in row["base"]] == ["+49 170 1234567"]
+    assert time.monotonic() - start < 60
