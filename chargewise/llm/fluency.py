@@ -209,6 +209,7 @@ def document_perplexity(docs: DataFrame, training_ids: DataFrame, frequent: int
     others = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     scored = stored(map_batches(docs, score, f"{others}, n_grams long, _sum double, _rare array<long>")
                     .withColumn("_row", F.monotonically_increasing_id()))
+    table.destroy()
     rest = (scored.select("_row", F.explode("_rare").alias("gram")).join(model, "gram")
             .groupBy("_row").agg(F.sum("logp").alias("_rest")))
     total = F.col("_sum") + F.coalesce("_rest", F.lit(0.0))

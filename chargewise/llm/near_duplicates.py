@@ -32,6 +32,7 @@ MARGIN = 0.09  # three standard errors of the estimate at a similarity of 0.8
 HUB_ROUNDS = 2
 QUERIES_PER_BLOCK = 500
 MEMBERS_PER_PART = 5000
+FEW_LINKS = 500_000
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 32, (2, MINIMA), np.uint32) | np.uint32(1)
 
 
@@ -184,11 +185,30 @@ class SetIndex:
         return (shared > 0) & (100 * shared >= percent * (self.sizes + len(shingles) - shared))
 
 
+def connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest group that each group of the links (``a``, ``b``) is connected with."""
+    links = [(batch["a"].to_numpy(), batch["b"].to_numpy()) for batch in batches]
+    if not links:
+        return
+    a, b = (np.concatenate(side) for side in zip(*links))
+    groups, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = np.split(place, 2)
+    root = np.arange(len(groups))
+    while (root[left] != root[right]).any():
+        low = np.minimum(root[left], root[right])
+        np.minimum.at(root, root[left], low)
+        np.minimum.at(root, root[right], low)
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.RecordBatch.from_pydict({"old": groups, "new": groups[root]})
+
+
 def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``groups`` (``row``, ``root``) after merging those that ``links`` connect.
 
     Each step replaces every group by its smallest neighbour, which at least
-    halves the groups still connected.
+    halves the groups still connected. Once at most ``FEW_LINKS`` links are left,
+    one task follows them to the end.
     """
     known = if_small(groups)
     edges = (links.join(known, "row").select("hub", F.col("root").alias("a"))
@@ -196,13 +216,17 @@ def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     while True:
         edges = stored(edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                        .distinct())
-        if edges.isEmpty():
-            return stored(groups)
-        both = edges.union(edges.select("b", "a"))
-        smallest = if_small(stored(both.groupBy(F.col("a").alias("old"))
-                                   .agg(F.least(F.min("b"), F.first("a")).alias("new"))))
+        few = edges.count() <= FEW_LINKS
+        if few:
+            smallest = edges.coalesce(1).mapInArrow(connected, "old long, new long")
+        else:
+            both = edges.union(edges.select("b", "a"))
+            smallest = both.groupBy(F.col("a").alias("old")).agg(F.least(F.min("b"), F.first("a")).alias("new"))
+        smallest = if_small(stored(smallest))
         groups = (groups.join(smallest, F.col("root") == F.col("old"), "left")
                   .select("row", F.coalesce("new", "root").alias("root")))
+        if few:
+            return stored(groups)
         edges = (edges.join(smallest, F.col("a") == F.col("old")).select(F.col("new").alias("a"), "b")
                  .join(smallest, F.col("b") == F.col("old")).select("a", F.col("new").alias("b")))
 
@@ -217,8 +241,7 @@ def linked_groups(classes: DataFrame, docs: DataFrame, words: int, percent: int)
     shared = banded.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
     banded = stored(banded.join(shared, "key"))
     groups = stored(banded.select("row").distinct().select("row", F.col("row").alias("root")))
-    near = if_small(stored(classes.select("row", "n", "bits").join(if_small(groups).select("row"), "row", "left_semi")),
-                    rows=100_000)
+    near = if_small(stored(classes.select("row", "n", "bits").join(if_small(groups).select("row"), "row", "left_semi")))
 
     def to_sets(batch: pa.RecordBatch) -> dict:
         parts = []

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import fresh_dir, shared_dir
 
@@ -66,6 +67,16 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(gone, same, "left_anti")
 
 
-def if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
-    """Mark a narrow table for broadcast if it has at most ``rows`` rows; else it joins by shuffle."""
-    return F.broadcast(df) if df.count() <= rows else df
+BROADCAST_BYTES = 10 << 20
+
+
+def if_small(df: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its values take at most ``BROADCAST_BYTES``; else it joins by shuffle."""
+    def width(field: T.StructField) -> Column:
+        if isinstance(field.dataType, (T.ArrayType, T.MapType)):
+            return 16 * F.greatest(F.size(field.name), F.lit(0))
+        return F.octet_length(field.name) if isinstance(field.dataType, (T.StringType, T.BinaryType)) else F.lit(8)
+
+    row = sum((F.coalesce(width(f), F.lit(0)).cast("long") for f in df.schema), F.lit(8).cast("long"))
+    size = df.select(F.sum(row)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
