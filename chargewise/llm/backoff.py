@@ -177,15 +177,12 @@ class Backoff(NamedTuple):
     weight: np.ndarray
 
 
-def fit_pairs(seen: np.ndarray, covered: np.ndarray, totals: np.ndarray) -> Backoff:
+def fit_pairs(discount: np.ndarray, spared: np.ndarray, covered: np.ndarray, totals: np.ndarray) -> Backoff:
     """Backoff weights of all first codes.
 
-    ``seen`` has a row per code with the numbers of its followers seen once, twice …,
+    By first code, ``spared`` is what the discounts take from its followers' counts,
     ``covered`` the word probability of all its followers and ``totals`` its own count.
     """
-    discount = good_turing(seen.sum(axis=0).tolist())
-    times = np.arange(1, RELIABLE + 2)
-    spared = (seen * (1 - discount[1:]) * times).sum(axis=1)
     divisor = np.where(spared > 0, totals, totals + 1).astype(float)  # without spare mass, one more token makes some
     spare = np.where(spared > 0, spared, 1) / divisor
     open_ = 1 - covered
@@ -260,11 +257,15 @@ def backoff_scores(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
     answers = written(asked.groupBy("shard").applyInArrow(
         answer, "unit long, shard long, answer binary, code array<long>, "
                 + ", ".join(f"{name} array<double>" for name in names)), "pair-counts")
-    table = (answers.filter("unit IS NULL").select(F.explode(F.arrays_zip("code", *names)).alias("s")).select("s.*")
-             .groupBy("code").agg(*(F.sum(name).alias(name) for name in names)).toArrow())
-    sums = np.zeros((len(totals), len(names)))
-    sums[table["code"].to_numpy()] = np.column_stack([table[name].to_numpy() for name in names])
-    model = spark.sparkContext.broadcast(fit_pairs(sums[:, :-1], sums[:, -1], totals))
+    followers = (answers.filter("unit IS NULL").select(F.explode(F.arrays_zip("code", *names)).alias("s")).select("s.*")
+                 .groupBy("code").agg(*(F.sum(name).alias(name) for name in names)))
+    discount = good_turing([n or 0 for n in followers.agg(*map(F.sum, names[:-1])).first()])
+    lost = sum((F.col(name) * float(r * (1 - discount[r])) for r, name in enumerate(names[:-1], 1)), F.lit(0.0))
+    table = followers.select("code", lost.alias("spared"), "covered").toArrow()
+    spared, covered = np.zeros(len(totals)), np.zeros(len(totals))
+    for sums, name in ((spared, "spared"), (covered, "covered")):
+        sums[table["code"].to_numpy()] = table[name].to_numpy()
+    model = spark.sparkContext.broadcast(fit_pairs(discount, spared, covered, totals))
     floor = words.total + words.distinct + 1
 
     def evaluate(unit: pa.Table, answers: pa.Table) -> pa.Table:
