@@ -3,7 +3,8 @@
 Each payment is compared with the same account's earlier payments in
 ``(transaction_date, transaction_id)`` order; amounts are ``x = ln(1 + a)``.
 All window expressions share one partitioning by account and one sort, so the
-whole feature set costs one shuffle of the payments.
+whole feature set costs one shuffle of the payments. Accounts too large for one
+task are handled by :mod:`chargewise.operators.large_accounts`.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from chargewise.functions.columns import (DAY_US, HOUR_US, epoch_micros, hour_of
                                           minutes_between, safe_ratio, zero_if_not_finite)
 
 FIRST_ROW_RECENCY = 99999.0
+COUNT_WINDOWS = {"tx_last_1h": HOUR_US, "tx_last_6h": 6 * HOUR_US, "tx_last_24h": DAY_US, "tx_last_7d": 7 * DAY_US}
+LABELLED_COUNTS = {"tx_last_24h"}  # counts only payments whose label is known
+NOVELTY = {"device_id": "is_new_device", "merchant_id": "is_new_merchant", "card_number": "is_new_card"}
 
 
 def _seq(key: str = "user_id") -> Window:
@@ -45,10 +49,8 @@ def recency_and_counts(p: DataFrame) -> dict[str, Column]:
     labelled = F.when(F.col("has_cbk").isNotNull(), F.lit(1))
     return {
         "time_since_last_tx": F.coalesce(minutes_between(F.col("us"), prev), F.lit(FIRST_ROW_RECENCY)),
-        "tx_last_1h": F.count(F.lit(1)).over(_last(HOUR_US)),
-        "tx_last_6h": F.count(F.lit(1)).over(_last(6 * HOUR_US)),
-        "tx_last_24h": F.count(labelled).over(_last(24 * HOUR_US)),
-        "tx_last_7d": F.count(F.lit(1)).over(_last(7 * DAY_US)),
+        **{name: F.count(labelled if name in LABELLED_COUNTS else F.lit(1)).over(_last(width))
+           for name, width in COUNT_WINDOWS.items()},
     }
 
 
@@ -99,8 +101,7 @@ def novelty_flags(df: DataFrame) -> DataFrame:
     and value is satisfied by that partitioning and only re-sorts.
     """
     out = df.repartition("user_id")
-    for col_name, flag in (("device_id", "is_new_device"), ("merchant_id", "is_new_merchant"),
-                           ("card_number", "is_new_card")):
+    for col_name, flag in NOVELTY.items():
         w = Window.partitionBy("user_id", col_name).orderBy("us", "transaction_id")
         out = out.withColumn(flag, (F.row_number().over(w) == 1).cast("int"))
     return out
@@ -119,19 +120,18 @@ def chargeback_rate(inclusive: bool = False) -> Column:
     return F.coalesce(F.avg(F.col("has_cbk").cast("double")).over(frame), F.lit(0.0))
 
 
-def behavioural_features(tx: DataFrame, *, trend: bool = True) -> DataFrame:
-    """Every training feature of every payment, with raw category columns.
+def whole_account_features(prepared: DataFrame) -> DataFrame:
+    """Every training feature of prepared payments, each account's history in one task.
 
-    Output keeps the payment columns (amount replaced by nothing; ``x`` holds
-    the log amount) and adds all F-features; model code picks its subset.
+    Output keeps the payment columns (``x`` holds the log amount) and adds all
+    features; model code picks its subset.
     """
     # One exchange by account serves every window: the novelty windows, keyed
     # by account and value, are satisfied by the account partitioning and only
     # re-sort; they run first, on the narrow rows, before the account windows
     # widen each row.
-    p = novelty_flags(prepare(tx)).withColumn("_pos", F.row_number().over(_seq()).cast("double"))
+    p = novelty_flags(prepared).withColumn("_pos", F.row_number().over(_seq()).cast("double"))
     cols = {**recency_and_counts(p), **recent_amount_stats(), **expanding_amount_stats(),
-            "amount_percentile_user": amount_percentile(), "user_cbk_rate": chargeback_rate()}
-    if trend:
-        cols["user_amount_trend"] = amount_trend()
+            "amount_percentile_user": amount_percentile(), "user_cbk_rate": chargeback_rate(),
+            "user_amount_trend": amount_trend()}
     return relative_amounts(p.withColumns(cols)).drop("_pos")

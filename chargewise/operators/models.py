@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chargewise.operators import encoding
 from chargewise.functions.columns import zero_if_not_finite
-from chargewise.operators.features import behavioural_features
+from chargewise.operators.large_accounts import behavioural_features
 from chargewise.schema import BOOSTED_FEATURES, CATEGORY_FEATURES, ENSEMBLE_FEATURES, UNSCALED_FEATURES
 from chargewise.session import fs_children, fs_exists, fs_read_text, fs_touch, fs_write_text
 
@@ -44,7 +44,7 @@ def raw_features(tx: DataFrame, feature_set: str = "boosted") -> DataFrame:
     finite inputs.
     """
     names = FEATURE_SETS[feature_set]
-    f = behavioural_features(tx, trend="user_amount_trend" in names)
+    f = behavioural_features(tx)
     f = f.withColumn("transaction_amount", F.col("x"))
     clean = {n: zero_if_not_finite(F.col(n).cast("double")) for n in names if n not in CATEGORY_FEATURES}
     return f.withColumns(clean).select("transaction_id", "has_cbk", *[c for c in names])

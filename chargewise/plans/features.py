@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chargewise.operators import features as feat
 from chargewise.operators.encoding import apply_codes, fit_codes
+from chargewise.operators.large_accounts import behavioural_features
 from chargewise.operators.models import FEATURE_SETS, raw_features
 from chargewise.operators.serving import serving_features as decision_time
 from chargewise.plans.intake import accepted_requests, new_payments
@@ -15,45 +16,44 @@ from chargewise.schema import CATEGORY_FEATURES
 from chargewise.sources.tables import PAYMENTS_SQL, payments, read_ledger
 
 
-def _prepared(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    return feat.prepare(payments(spark, data_dir, columns))
+def _features(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
+    return behavioural_features(payments(spark, data_dir)).select("transaction_id", *names)
 
 
 def recency_and_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _prepared(spark, data_dir, ["user_id", "has_cbk"])
-    return p.select("transaction_id", *[c.alias(n) for n, c in feat.recency_and_counts(p).items()])
+    """Minutes since the account's previous payment, and its payments in the last 1h, 6h, 24h and 7d."""
+    return _features(spark, data_dir, ["time_since_last_tx", *feat.COUNT_WINDOWS])
 
 
 def recent_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _prepared(spark, data_dir, ["user_id"])
-    return p.select("transaction_id", *[c.alias(n) for n, c in feat.recent_amount_stats().items()])
+    """Mean and spread of the account's last five log amounts."""
+    return _features(spark, data_dir, ["mean_amount_last5", "std_amount_last5"])
 
 
 def expanding_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _prepared(spark, data_dir, ["user_id"]).withColumns(feat.expanding_amount_stats())
-    return feat.relative_amounts(p).select(
-        "transaction_id", "user_mean_amount", "user_median_amount", "user_std_amount", "amount_vs_user_mean",
-        "amount_vs_user_median", "amount_zscore_user", "amount_deviation_user")
+    """The account's running mean, median and spread of log amounts, and the payment against them."""
+    return _features(spark, data_dir, ["user_mean_amount", "user_median_amount", "user_std_amount", "amount_vs_user_mean",
+                                        "amount_vs_user_median", "amount_zscore_user", "amount_deviation_user"])
 
 
 def amount_percentile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _prepared(spark, data_dir, ["user_id"])
-    return p.select("transaction_id", feat.amount_percentile().alias("amount_percentile_user"))
+    """Share of the account's earlier payments with a smaller amount."""
+    return _features(spark, data_dir, ["amount_percentile_user"])
 
 
 def novelty_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.novelty_flags(_prepared(spark, data_dir, ["user_id", "device_id", "merchant_id", "card_number"])).select(
-        "transaction_id", "is_new_device", "is_new_merchant", "is_new_card")
+    """Whether the account uses its device, merchant and card for the first time."""
+    return _features(spark, data_dir, list(feat.NOVELTY.values()))
 
 
 def amount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _prepared(spark, data_dir, ["user_id"]).withColumn("_pos", F.row_number().over(feat._seq()).cast("double"))
-    return p.select("transaction_id", feat.amount_trend().alias("user_amount_trend"))
+    """Slope of the account's last ten log amounts."""
+    return _features(spark, data_dir, ["user_amount_trend"])
 
 
 def chargeback_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _prepared(spark, data_dir, ["user_id", "has_cbk"])
-    return p.select("transaction_id", feat.chargeback_rate().alias("user_cbk_rate"))
+    """Chargeback rate of the account's earlier payments."""
+    return _features(spark, data_dir, ["user_cbk_rate"])
 
 
 def feature_matrix(tx: DataFrame, feature_set: str) -> DataFrame:

@@ -51,9 +51,9 @@ def train_on_split(split: DataFrame, feature_set: str = "boosted", **settings) -
     names = models.FEATURE_SETS[feature_set]
     train = split.where(~F.col("is_test"))
     encoder = models.Encoder.fit(train, names)
-    rows = models.weighted_training_rows(encoder.transform(train))
+    rows = models.weighted_training_rows(encoder.transform(train)).select("features", "label", "weight")
     params = {**models.BOOSTED_SETTINGS, **settings}
-    model = models.fit_boosted(rows, **params)
+    model = models.fit_boosted(rows.checkpoint(eager=True), **params)
     return models.Bundle(model, encoder, feature_set)
 
 
@@ -73,7 +73,8 @@ def retrain(spark: SparkSession, ledger: DataFrame, root: str, **settings) -> mo
     split = split_features(ledger)
     bundle = train_on_split(split, **settings)
     n_train = split.where(~F.col("is_test")).count()
-    bundle.metrics = test_metrics(bundle.score(split.where("is_test")), n_train)
+    scored = bundle.score(split.where("is_test")).select("has_cbk", "p", "predicted_class")
+    bundle.metrics = test_metrics(scored.checkpoint(eager=True), n_train)
     bundle.save(root)
     return bundle
 
