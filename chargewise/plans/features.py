@@ -11,7 +11,7 @@ from chargewise.operators.encoding import apply_codes, fit_codes
 from chargewise.operators.large_accounts import behavioural_features
 from chargewise.operators.models import FEATURE_SETS, raw_features
 from chargewise.operators.serving import serving_features as decision_time
-from chargewise.plans.intake import accepted_requests, new_payments
+from chargewise.plans.intake import undecided_payments
 from chargewise.schema import CATEGORY_FEATURES
 from chargewise.sources.tables import PAYMENTS_SQL, payments, read_ledger
 
@@ -158,6 +158,4 @@ FROM ({_BASE})
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision-time features of each new payment request against its account's stored ledger rows."""
     ledger = read_ledger(spark, data_dir)
-    new = new_payments(accepted_requests(spark, data_dir)).join(
-        ledger.select("transaction_id"), "transaction_id", "left_anti")
-    return decision_time(new, ledger)
+    return decision_time(undecided_payments(spark, data_dir, ledger), ledger)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from chargewise.functions.columns import log_amount
 from chargewise.operators import encoding
-from chargewise.schema import CATEGORY_FEATURES
-from chargewise.sources.tables import PAYMENTS_SQL, payments
+from chargewise.operators.copies import chosen_copies, copies_set_aside
+from chargewise.schema import CATEGORY_FEATURES, PAYMENT_COLUMNS
+from chargewise.session import fresh_dir
+from chargewise.sources.tables import PAYMENTS_SQL, normalize_transactions, payments, read_table
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +62,38 @@ SELECT has_cbk, rows,
   (SELECT sum(rows) FROM c) / (2.0 * rows) AS balanced_weight
 FROM c
 """
+
+
+def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export cleaned once for later jobs: one row per payment, a missing device as 0.
+
+    Writes the cleaned payments and the copies set aside to two folders below the shared
+    folder and returns the former.
+    """
+    export = read_table(spark, data_dir, "card_transactions").select(*PAYMENT_COLUMNS)
+    folder = fresh_dir(spark, "clean-export")
+    chosen = chosen_copies(export).checkpoint()
+    copies_set_aside(export, chosen).write.parquet(f"{folder}/set-aside")
+    typed = normalize_transactions(chosen)
+    typed.join(chosen.select("transaction_id", "copies", "conflicting"), "transaction_id").write.parquet(f"{folder}/payments")
+    return spark.read.parquet(f"{folder}/payments")
+
+
+# The copy with the smallest values, column by column, missing ones last.
+CHOSEN_COPIES_SQL = """
+SELECT * EXCLUDE rn FROM (
+  SELECT *, count(*) OVER (PARTITION BY transaction_id) AS copies, row_number() OVER (
+    PARTITION BY transaction_id
+    ORDER BY transaction_date NULLS LAST, transaction_amount NULLS LAST, merchant_id NULLS LAST, user_id NULLS LAST,
+             card_number NULLS LAST, device_id NULLS LAST, has_cbk NULLS LAST) AS rn
+  FROM card_transactions)
+WHERE rn = 1
+"""
+
+CLEAN_EXPORT_SQL = f"""
+SELECT transaction_id, merchant_id, user_id, card_number, transaction_date, transaction_amount,
+       coalesce(device_id, 0) AS device_id, has_cbk, copies, versions > 1 AS conflicting
+FROM ({CHOSEN_COPIES_SQL})
+JOIN (SELECT transaction_id, count(*) AS versions FROM (SELECT DISTINCT * FROM card_transactions) GROUP BY ALL)
+  USING (transaction_id)
+"""

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargewise.operators import rules
-from chargewise.sources.tables import PAYMENTS_SQL, payments
+from chargewise.operators.copies import chosen_copies
+from chargewise.plans.preparation import CHOSEN_COPIES_SQL
+from chargewise.session import fresh_dir
+from chargewise.sources.tables import PAYMENTS_SQL, export_columns, payments, read_table
 
 
 def rule_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,10 +22,21 @@ def rule_decisions_recent_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's chargeback rule as coded (at least 7 days old) and as documented (within the last 7 days).
 
     ``fired_coded`` and ``fired_recent`` are the first rule that denies it under either.
+    Payments and chargeback share per first rule are written for both below the shared folder.
     """
-    flagged = rules.live_rule_flags(payments(spark, data_dir, ["user_id", "has_cbk"]), chargeback_mode="both")
-    return flagged.select("transaction_id", "user_id", flagged["r1"].alias("r1_coded"), "r1_recent",
-                          flagged["rule_fired"].alias("fired_coded"), rules.first_rule("r1_recent").alias("fired_recent"))
+    rows = chosen_copies(read_table(spark, data_dir, "card_transactions")).select(*export_columns(["user_id", "has_cbk"]))
+    flagged = rules.live_rule_flags(rows, chargeback_mode="both").withColumn(
+        "fired_recent", rules.first_rule("r1_recent")).checkpoint()
+    compare_hit_rates(flagged).write.parquet(fresh_dir(spark, "chargeback-rules"))
+    return flagged.select("transaction_id", "user_id", F.col("r1").alias("r1_coded"), "r1_recent",
+                          F.col("rule_fired").alias("fired_coded"), "fired_recent")
+
+
+def compare_hit_rates(flagged: DataFrame) -> DataFrame:
+    """Hit rates per first rule under the chargeback rule as coded and as documented."""
+    coded = rules.rule_hit_rates(flagged)
+    recent = rules.rule_hit_rates(flagged.drop("rule_fired").withColumnRenamed("fired_recent", "rule_fired"))
+    return coded.withColumn("variant", F.lit("coded")).unionByName(recent.withColumn("variant", F.lit("recent")))
 
 
 def rule_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +50,8 @@ def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Plain window form of the three rules over the deduplicated export, in DuckDB.
-RULE_FLAGS_SQL = f"""
-WITH p AS ({PAYMENTS_SQL}),
+RULE_FLAGS_TEMPLATE = """
+WITH p AS ({payments}),
 b AS (
   SELECT transaction_id, user_id, has_cbk, epoch_us(transaction_date) AS us,
          coalesce(transaction_amount, 0) AS a, coalesce(has_cbk, false) AS c
@@ -62,6 +77,8 @@ SELECT transaction_id, user_id, r1, r2, r3,
 FROM r
 """
 
+RULE_FLAGS_SQL = RULE_FLAGS_TEMPLATE.format(payments=PAYMENTS_SQL)
+
 RULE_DECISIONS_SQL = f"""
 SELECT transaction_id, user_id, r1, r2, r3, rule_fired FROM ({RULE_FLAGS_SQL})
 """
@@ -90,3 +107,14 @@ SELECT rule, count(*) FILTER (WHERE f) AS fired,
             THEN (count(*) FILTER (WHERE f AND has_cbk))::DOUBLE / count(*) FILTER (WHERE has_cbk) END AS recall
 FROM u GROUP BY rule
 """
+
+RULE_DECISIONS_RECENT_MODE_SQL = f"""
+WITH c AS (
+  SELECT transaction_id, count(*) FILTER (WHERE has_cbk) OVER (
+    PARTITION BY user_id ORDER BY epoch_us(transaction_date)
+    RANGE BETWEEN 604800000000 PRECEDING AND 1 PRECEDING) > 0 AS r1_recent
+  FROM ({CHOSEN_COPIES_SQL}))
+SELECT transaction_id, user_id, r1 AS r1_coded, r1_recent, rule_fired AS fired_coded,
+       CASE WHEN r1_recent THEN 'R1' WHEN r2 THEN 'R2' WHEN r3 THEN 'R3' END AS fired_recent
+FROM ({RULE_FLAGS_TEMPLATE.format(payments=CHOSEN_COPIES_SQL)}) JOIN c USING (transaction_id)
+"""

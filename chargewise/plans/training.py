@@ -13,9 +13,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargewise.functions.columns import zero_if_not_finite
 from chargewise.operators import metrics, models, rules
 from chargewise.operators.encoding import split_train_test
-from chargewise.schema import PAYMENT_COLUMNS
+from chargewise.operators.serving import serving_features
+from chargewise.plans.intake import undecided_payments
+from chargewise.schema import CATEGORY_FEATURES, PAYMENT_COLUMNS
 from chargewise.session import fresh_dir, shared_dir
 from chargewise.sources.ledger import Ledger
 from chargewise.sources.tables import payments, read_ledger, table_path
@@ -107,6 +110,28 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("transaction_id", "fraud_probability", "predicted_class")
 
 
+def score_requests(bundle: models.Bundle, new: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Score new payments (with ``request_id``) by what is stored of their accounts before them.
+
+    The features shown are those of the history; undefined ones count as 0 in the model.
+    """
+    shown = ["time_since_last_tx", "tx_last_24h", "user_cbk_rate"]
+    measured = [n for n in bundle.encoder.names if n not in CATEGORY_FEATURES]
+    features = serving_features(new, ledger).select(
+        "transaction_id", "request_id", F.struct(*shown).alias("shown"), *CATEGORY_FEATURES,
+        *[zero_if_not_finite(F.col(n).cast("double")).alias(n) for n in measured])
+    return bundle.score(features).join(new.select("transaction_id", "has_cbk"), "transaction_id").select(
+        "transaction_id", "request_id", "has_cbk", "shown.*", "fraud_probability", "predicted_class")
+
+
+def decision_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each new payment request with the published model, as the live service would on its arrival."""
+    ledger = read_ledger(spark, data_dir)
+    shared_dir(spark)
+    new = undecided_payments(spark, data_dir, ledger).checkpoint()
+    return score_requests(published_bundle(spark, data_dir), new, ledger)
+
+
 def decide_payments(bundle: models.Bundle, tx: DataFrame) -> DataFrame:
     """Ledger rows for payments: every payment scored, the live rules applied, then decided."""
     scored = score_payments(bundle, tx).select("transaction_id", "fraud_probability", "predicted_class")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chargewise.operators import explain, models
 from chargewise.operators.feedback import replay_with_feedback
 from chargewise.plans import ensemble, training
+from chargewise.plans.intake import undecided_payments
 from chargewise.session import fresh_dir
 from chargewise.sources.tables import payments, read_ledger
 from tests.conftest import data_dir
@@ -131,3 +132,39 @@ def test_a_tree_may_split_on_many_features():
     forest = _random_tree(rng, depth=14, features=14)
     x = rng.normal(size=(4, 14))
     assert np.allclose(forest.shap(x, 14).sum(axis=1) + forest.base_value(), forest.margin(x), atol=1e-9)
+
+
+def test_scores_at_decision_time_use_only_the_stored_history(spark, bundle):
+    d = data_dir("sf0.001")
+    ledger = read_ledger(spark, d)
+    new = undecided_payments(spark, d, ledger).checkpoint()
+    got = training.score_requests(bundle, new, ledger).toPandas().set_index("transaction_id")
+    past, rows = ledger.toPandas(), new.toPandas()
+    assert len(rows) == len(got) > 0
+    for row in rows.itertuples():
+        age = row.transaction_date - past[past["user_id"] == row.user_id].set_index("transaction_id")["transaction_date"]
+        age = age[age > pd.Timedelta(0)]
+        shown = got.loc[row.transaction_id]
+        assert shown["tx_last_24h"] == (age < pd.Timedelta(days=1)).sum()
+        assert shown["time_since_last_tx"] == pytest.approx(age.min() / pd.Timedelta(minutes=1) if len(age) else 99999)
+        classes = past[past["transaction_id"].isin(age.index)]["predicted_class"]
+        assert shown["user_cbk_rate"] == pytest.approx(classes.astype(float).mean() if len(age) else 0)
+    assert got["fraud_probability"].between(0, 1).all()
+
+
+def test_forest_importance_equals_the_learners_own(spark):
+    train, _ = ensemble.ensemble_rows(spark, data_dir("sf0.001"))
+    model = next(ensemble.forest_chunks(train, trees=8, depth=6))
+    path = fresh_dir(spark, "test-forests")
+    model.save(path)
+    names = models.FEATURE_SETS["ensemble"]
+    got = explain.forest_importance(explain.node_table(spark, path, classifier=True), names).toPandas()
+    expected = dict(zip(names, model.featureImportances.toArray()))
+    assert got["importance"].sum() == pytest.approx(1)
+    assert dict(zip(got["feature"], got["importance"])) == pytest.approx(expected, abs=1e-9)
+    assert got.sort_values("rank")["importance"].is_monotonic_decreasing
+
+
+def test_forest_of_several_chunks_is_ranked_as_one(spark):
+    got = ensemble.forest_importance(spark, data_dir("sf0.001"), trees=103, depth=2).toPandas()
+    assert len(got) == 25 and got["importance"].sum() == pytest.approx(1)
