@@ -10,6 +10,7 @@ all pieces, or no longer gets shorter.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import zlib
@@ -27,7 +28,6 @@ from .tables import read_table, stored
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 PIECES_PER_PART = 200_000
-MAX_TURNS = 5
 MAX_WORDS = 1_000_000
 CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, not to the tokenizer
 
@@ -162,7 +162,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                                                                F.lit(0).cast("long").alias("offset"))
     open_ = pieces.filter(F.col("length") < capacity).select("id", "length")
     done, previous, before = [whole], None, None
-    for turn in range(MAX_TURNS):
+    for turn in itertools.count():
         sizes = open_.groupBy("length").count().toPandas()
         counts = np.zeros(capacity + 1, np.int64)
         counts[sizes["length"]] = sizes["count"]
@@ -173,7 +173,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                         .groupBy("part").applyInPandas(pack_part, "id long, length long, part long, sequence long, "
                                                                   "offset long, settled boolean"))
         used = packed.select("part", "sequence").distinct().count()
-        placed = packed.select("id", (F.lit(turn << 56) + F.col("part") * (1 << 28) + F.col("sequence"))
+        placed = packed.select("id", (F.lit(turn << 48) + F.col("part") * (1 << 20) + F.col("sequence"))
                                .alias("sequence_id"), "offset", "settled")
         if before is not None and used >= before:  # the exchange saved nothing
             break
