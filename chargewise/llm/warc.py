@@ -28,6 +28,7 @@ from .tables import read_table, stored
 
 REVISIT_BYTES = 1000
 GAP, RANGE = 64 << 10, 8 << 20
+TASK_BYTES = 128 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -116,6 +117,8 @@ def joined_ranges(rows: Iterator[tuple[str, int, int]]) -> Iterator[tuple[str, l
 def read_records(index: DataFrame) -> DataFrame:
     """Read the records that the given index rows name.
 
+    Stretches of the archives are dealt to tasks by their size: about ``TASK_BYTES`` each,
+    or less where that would leave cores idle.
     ``payload_bytes`` and ``payload_digest`` come from the payload itself, for
     revisits from the record's headers.
     """
@@ -147,7 +150,10 @@ def read_records(index: DataFrame) -> DataFrame:
                         ("record_type", pa.string()), ("refers_to", pa.string()), ("url", pa.string()),
                         ("payload", pa.string())])
     kind = index.schema["page_id"].dataType
-    found = (index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(-(-total // TASK_BYTES), index.sparkSession.sparkContext.defaultParallelism)
+    stretch = max(min(RANGE, total // (4 * tasks)), GAP)
+    found = (index.select("archive", "offset", "length").repartition(tasks, "archive", F.floor(F.col("offset") / stretch))
              .sortWithinPartitions("archive", "offset")
              .mapInArrow(read, "page_id string, payload_bytes long, payload_digest string, record_type string, "
                                "refers_to string, url string, payload string"))
