@@ -25,6 +25,7 @@ from .words import Texts, row_sums, text_slices
 ORDER = 5
 FREQUENT = 1 << 20
 QUANTILE = 0.99
+JUDGES = 100  # a language with fewer never gets a stricter threshold than all languages together
 
 
 def byte_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -218,12 +219,25 @@ def document_perplexity(docs: DataFrame, training_ids: DataFrame, frequent: int
             .drop("_row", "_sum", "_rare", "_rest"))
 
 
+def language_thresholds(judges: DataFrame, quantile: float) -> tuple[DataFrame, float | None]:
+    """The ``quantile`` of ``perplexity`` per language (as ``_lang`` and ``threshold``) and over all languages.
+
+    Few documents say little about a high quantile. With fewer than ``JUDGES`` of them, a
+    language takes the higher of the two.
+    """
+    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold")
+    overall = judges.agg(limit).first()["threshold"]
+    own = judges.groupBy(F.col("lang").alias("_lang")).agg(limit, F.count("*").alias("_judges"))
+    higher = F.greatest("threshold", F.lit(overall).cast("double"))
+    return own.select("_lang", F.when(F.col("_judges") < JUDGES, higher).otherwise(F.col("threshold")).alias("threshold")), overall
+
+
 def classify_fluency(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """One row per document: ``perplexity``, its language's ``threshold``, and ``kept``.
 
     The model learns from four fifths of all trusted documents (``quality`` 1 in
-    ``labels``). The others set each language's threshold, the given quantile of their perplexity. Languages without any,
-    null included, use the quantile over all languages; without trusted
+    ``labels``). The others set each language's threshold, the given quantile of their perplexity
+    (see ``language_thresholds`` for languages with few of them). Languages without any, null included, use the quantile over all languages; without trusted
     documents everything is kept. Texts under five bytes are not kept.
     """
     docs = docs.select("doc_id", "lang", "text", text_key())
@@ -231,9 +245,7 @@ def classify_fluency(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(5)) == 0
     scored = stored(document_perplexity(docs, trusted.filter(~held_out)))
     judges = with_flag(scored, trusted.filter(held_out), "judge").filter("judge AND perplexity IS NOT NULL")
-    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold")
-    by_language = judges.groupBy(F.col("lang").alias("_lang")).agg(limit)
-    overall = judges.agg(limit).first()["threshold"]
+    by_language, overall = language_thresholds(judges, quantile)
     return (scored.join(by_language, F.col("lang") == F.col("_lang"), "left").drop("_lang")
             .withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double")))
             .withColumn("kept", (F.col("n_grams") > 0)
