@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import labelled, map_batches, read_table, stored, text_key, with_flag, without
+from .tables import if_small, labelled, map_batches, read_table, stored, text_key, with_flag, without
 from .words import Texts, row_sums, text_slices
 
 ORDER = 5
 FREQUENT = 1 << 20
-QUANTILE = 0.99
+QUANTILE = 0.985
 JUDGES = 100  # a language with fewer never gets a stricter threshold than all languages together
+OWN_STYLE = 1000  # n-grams from which on texts differ by their style more than by chance
 
 
 def byte_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -219,35 +220,60 @@ def document_perplexity(docs: DataFrame, training_ids: DataFrame, frequent: int
             .drop("_row", "_sum", "_rare", "_rest"))
 
 
-def language_thresholds(judges: DataFrame, quantile: float) -> tuple[DataFrame, float | None]:
-    """The ``quantile`` of ``perplexity`` per language (as ``_lang`` and ``threshold``) and over all languages.
+def typical_spread() -> Column:
+    """How far a text's log perplexity strays from its language's, up to a factor: less the longer the text is."""
+    return F.sqrt(1 / F.col("n_grams") + F.lit(1 / OWN_STYLE))
 
-    Few documents say little about a high quantile. With fewer than ``JUDGES`` of them, a
-    language takes the higher of the two.
+
+def language_limits(judges: DataFrame, quantile: float) -> tuple[DataFrame, float | None, float | None]:
+    """What is usual per language (columns ``_lang``, ``centre`` and ``limit``), and centre and limit over all languages.
+
+    ``centre`` is the median log perplexity and ``limit`` the given quantile of the distance
+    from it in units of ``typical_spread``. Few documents say little about either. A language with fewer than
+    ``JUDGES`` takes the limit of all documents' distances from their own languages' centres if that is higher, and
+    one with fewer than a tenth of that also the centre over all languages.
     """
-    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold")
-    overall = judges.agg(limit).first()["threshold"]
-    own = judges.groupBy(F.col("lang").alias("_lang")).agg(limit, F.count("*").alias("_judges"))
-    higher = F.greatest("threshold", F.lit(overall).cast("double"))
-    return own.select("_lang", F.when(F.col("_judges") < JUDGES, higher).otherwise(F.col("threshold")).alias("threshold")), overall
+    level = F.log("perplexity")
+
+    def at(value: Column, part: float) -> Column:
+        return F.percentile_approx(value, F.lit(part), F.lit(10_000))
+
+    def distance(centre: Column) -> Column:
+        return at((level - centre) / typical_spread(), quantile)
+
+    middle = judges.agg(at(level, 0.5)).first()[0]
+    overall = judges.agg(distance(F.lit(middle).cast("double"))).first()[0]
+    centres = judges.groupBy(F.col("lang").alias("_lang")).agg(at(level, 0.5).alias("_own"), F.count("*").alias("_judges"))
+    centres = centres.select("_lang", "_judges", F.when(
+        F.col("_judges") * 10 < JUDGES, F.greatest("_own", F.lit(middle).cast("double"))).otherwise(F.col("_own")).alias("centre"))
+    placed = judges.join(if_small(centres), F.col("lang") == F.col("_lang"))
+    pooled = placed.agg(distance(F.col("centre"))).first()[0]
+    limits = placed.groupBy("_lang", "_judges", "centre").agg(distance(F.col("centre")).alias("limit"))
+    higher = F.greatest("limit", F.lit(pooled).cast("double"))
+    return (limits.select("_lang", "centre", F.when(F.col("_judges") < JUDGES, higher).otherwise(F.col("limit")).alias("limit")),
+            middle, overall)
 
 
 def classify_fluency(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """One row per document: ``perplexity``, its language's ``threshold``, and ``kept``.
+    """One row per document: ``perplexity``, the ``threshold`` for its language and length, and ``kept``.
 
     The model learns from four fifths of all trusted documents (``quality`` 1 in
-    ``labels``). The others set each language's threshold, the given quantile of their perplexity
-    (see ``language_thresholds`` for languages with few of them). Languages without any, null included, use the quantile over all languages; without trusted
-    documents everything is kept. Texts under five bytes are not kept.
+    ``labels``). The others show what is usual in each language (see ``language_limits``). Short texts
+    vary more than long ones, so their threshold is higher; a long text of a few repeated words
+    stands out although each of its words is ordinary. Languages without trusted documents, null included,
+    use the values over all languages; without trusted documents everything is kept. Null texts and those
+    under five bytes are not kept. Of ``docs`` only ``doc_id``, ``lang`` and ``text`` are used.
     """
     docs = docs.select("doc_id", "lang", "text", text_key())
     trusted = stored(labelled(labels, "quality", 1))
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(5)) == 0
     scored = stored(document_perplexity(docs, trusted.filter(~held_out)))
     judges = with_flag(scored, trusted.filter(held_out), "judge").filter("judge AND perplexity IS NOT NULL")
-    by_language, overall = language_thresholds(judges, quantile)
-    return (scored.join(by_language, F.col("lang") == F.col("_lang"), "left").drop("_lang")
-            .withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double")))
+    by_language, middle, overall = language_limits(judges, quantile)
+    centre, limit = (F.coalesce(name, F.lit(value).cast("double")) for name, value in (("centre", middle), ("limit", overall)))
+    return (scored.join(by_language, F.col("lang") == F.col("_lang"), "left")
+            .withColumn("threshold", F.when(F.col("n_grams") > 0, F.exp(centre + limit * typical_spread())))
+            .drop("_lang", "centre", "limit")
             .withColumn("kept", (F.col("n_grams") > 0)
                         & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))))
 

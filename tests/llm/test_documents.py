@@ -1,10 +1,12 @@
 """Document operators against brute force on small rows made up for these tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import time
+from collections import Counter
 
 import pytest
 import tiktoken
@@ -95,6 +97,56 @@ def test_perplexity_does_not_depend_on_the_frequent_table(spark):
     assert tables[0] == pytest.approx(tables[1], rel=1e-4)
 
 
+def test_long_texts_of_one_repeated_word_are_rejected(spark):
+    """Made-up texts in which every second word is a very frequent one; the repeated words occur in good texts too."""
+    rng = random.Random(23)
+    words = [sentence(rng, 1) for _ in range(500)]
+
+    def text(n):
+        return " ".join(rng.choice([rng.choice(words), "the", "of"]) for _ in range(n))
+
+    rows = [(k, text(rng.choice([8, 300])), "en", None, "") for k in range(600)]
+    rows += [(k, " ".join([rng.choice([w for w in words if len(w) > 5])] * 300), "en", None, "") for k in range(600, 640)]
+    trusted = spark.range(500).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    kept = {r["doc_id"]: r["kept"] for r in fluency.classify_fluency(spark.createDataFrame(rows, SCHEMA), trusted).collect()}
+    assert sum(kept[k] for k in range(600)) >= 580
+    assert sum(kept[k] for k in range(600, 640)) <= 2
+
+
+def test_gram_probabilities_equal_a_direct_computation(spark):
+    rng = random.Random(24)
+    text = sentence(rng, 400).encode()
+    grams = Counter(text[k:k + 5] for k in range(len(text) - 4))
+    unseen = {bytes(rng.choices(b"kalomi rx", k=5)) for _ in range(200)} - set(grams)
+    levels = {5: grams}
+    for order in (4, 3, 2, 1):
+        levels[order] = Counter(gram[1:] for gram in levels[order + 1])
+
+    def discount(order, count):
+        n = Counter(levels[order].values())
+        if not (n[1] and n[2] and n[3]):
+            return (0, 0.5, 1.0, 1.5)[min(count, 3)]
+        y = n[1] / (n[1] + 2 * n[2])
+        return 0 if not count else min(max(min(count, 3) - (min(count, 3) + 1) * y * n[min(count, 3) + 1] / n[min(count, 3)],
+                                           0.05), min(count, 3) - 0.05)
+
+    def probability(gram):
+        if not gram:
+            return 1 / 256
+        level, lower = levels[len(gram)], probability(gram[1:])
+        followers = [c for other, c in level.items() if other[:-1] == gram[:-1]]
+        if not followers:
+            return lower
+        spared = sum(discount(len(gram), c) for c in followers)
+        return (level[gram] - discount(len(gram), level[gram]) + spared * lower) / sum(followers)
+
+    rows = [(int.from_bytes(gram), 1, grams[gram]) for gram in [*grams, *unseen]]
+    got = fluency.gram_log_probabilities(spark.createDataFrame(rows, "gram long, n long, c long")).collect()
+    assert len(got) == len(rows)
+    for row in got:
+        assert row["logp"] == pytest.approx(math.log(probability(row["gram"].to_bytes(5))), abs=1e-9)
+
+
 def test_gram_probabilities_sum_to_one(spark):
     every = [(1 << 32 | 2 << 24 | 3 << 16 | 4 << 8 | last, 1, last % 4) for last in range(256)]
     rows = fluency.gram_log_probabilities(spark.createDataFrame(every, "gram long, n long, c long"))
