@@ -94,3 +94,21 @@ def group_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES)
         low, high, part = (F.col(f"_{side}{i}") for side in ("low", "high", "part"))
         results.append(F.when(low == high, low).otherwise((1 - part) * low + part * high))
     return placed.groupBy(*keys).agg(*aggregates).select(*keys, F.array(*results).alias("q"))
+
+
+def sums_before(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
+    """Add ``{column}_before``: the column's sum over the rows of the same ``key`` with a lower ``order``.
+
+    ``order`` is unique within a key. Rows are dealt to ranges, so a key of any size is spread over many tasks.
+    """
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(key, order).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    earlier = (Window.unboundedPreceding, -1)
+    ranges = Window.partitionBy(key).orderBy("_pid").rowsBetween(*earlier)
+    offsets = ranged.groupBy(key, "_pid").agg(*[F.sum(c).alias(f"_{c}") for c in columns]).select(
+        key, "_pid", *[F.coalesce(F.sum(f"_{c}").over(ranges), F.lit(0)).alias(f"_{c}") for c in columns])
+    within = Window.partitionBy(key, "_pid").orderBy(order).rowsBetween(*earlier)
+    local = ranged.withColumns({f"{c}_before": F.coalesce(F.sum(c).over(within), F.lit(0)) for c in columns})
+    return (local.join(offsets, [key, "_pid"])
+            .withColumns({f"{c}_before": F.col(f"{c}_before") + F.col(f"_{c}") for c in columns})
+            .drop("_pid", *[f"_{c}" for c in columns]))

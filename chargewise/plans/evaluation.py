@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chargewise.operators import metrics
+from chargewise.operators.health import weekly_health
+from chargewise.session import shared_dir
 from chargewise.sources.tables import read_ledger
 
 
@@ -32,6 +34,12 @@ def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.pr_auc(read_ledger(spark, data_dir))
 
 
+def model_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how well the live model's stored scores separate chargebacks and how far they shifted."""
+    shared_dir(spark)
+    return weekly_health(read_ledger(spark, data_dir))
+
+
 CONFUSION_MATRIX_SQL = """
 SELECT a.actual, p.predicted,
        (SELECT count(*) FROM decision_ledger WHERE has_cbk = a.actual AND predicted_class = p.predicted) AS rows
@@ -95,3 +103,23 @@ SELECT sum((pos / P) * ((pos_above + pos) / (pos_above + pos + neg_above + neg)
        AS pr_auc
 FROM ({_GROUPS})
 """
+
+MODEL_HEALTH_SQL = """
+WITH l AS (SELECT date_trunc('week', transaction_date)::DATE AS week_start, fraud_probability AS p, has_cbk, predicted_class
+           FROM decision_ledger),
+w AS (SELECT week_start, count(*) AS payments, count(*) FILTER (WHERE has_cbk) AS chargebacks, avg(p) AS mean_probability,
+             count(*) FILTER (WHERE has_cbk AND predicted_class) AS hits, count(*) FILTER (WHERE predicted_class) AS flagged,
+             lag(week_start) OVER (ORDER BY week_start) AS earlier
+      FROM l GROUP BY week_start),
+auc AS (SELECT a.week_start, avg(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0.0 END) AS roc_auc
+        FROM l a JOIN l b ON a.week_start = b.week_start AND a.has_cbk AND NOT b.has_cbk GROUP BY 1),
+v AS (SELECT DISTINCT w.week_start, w.earlier, l.p AS v FROM w JOIN l ON l.week_start IN (w.week_start, w.earlier)
+      WHERE w.earlier IS NOT NULL),
+s AS (SELECT v.week_start, v.v, avg((l.p <= v.v)::INT) FILTER (WHERE l.week_start = v.week_start) AS own,
+             avg((l.p <= v.v)::INT) FILTER (WHERE l.week_start = v.earlier) AS earlier
+      FROM v JOIN l ON l.week_start IN (v.week_start, v.earlier) GROUP BY 1, 2),
+ks AS (SELECT week_start, max(abs(own - earlier)) AS score_shift FROM s GROUP BY 1)
+SELECT week_start, payments, chargebacks, mean_probability, roc_auc, CASE WHEN flagged > 0 THEN hits / flagged END AS precision,
+       CASE WHEN chargebacks > 0 THEN hits / chargebacks END AS recall, score_shift
+FROM w LEFT JOIN auc USING (week_start) LEFT JOIN ks USING (week_start)
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chargewise.functions.columns import zero_if_not_finite
 from chargewise.operators import metrics, models, rules
 from chargewise.operators.encoding import split_train_test
+from chargewise.operators.ranking import ordered_positions
 from chargewise.operators.serving import serving_features
 from chargewise.plans.intake import undecided_payments
 from chargewise.schema import CATEGORY_FEATURES, PAYMENT_COLUMNS
@@ -82,6 +83,43 @@ def retrain(spark: SparkSession, ledger: DataFrame, root: str, **settings) -> mo
     return bundle
 
 
+def split_newest(ledger: DataFrame, share: float = 0.3) -> DataFrame:
+    """Features of all ledger rows with ``is_test``, true for the newest ``share`` of them.
+
+    Rows are ordered by time, then id. Features use an account's own and earlier rows, so none looks
+    from the older part into the newer.
+    """
+    keyed = ledger.select("transaction_id", F.lit(0).alias("all"), F.struct("transaction_date", "transaction_id").alias("at"))
+    placed = ordered_positions(keyed, "all", "at")
+    n = ledger.count()
+    newest = placed.select("transaction_id", (F.col("position") >= n - int(n * round(100 * share) // 100)).alias("is_test"))
+    return models.raw_features(ledger).join(newest, "transaction_id").checkpoint(eager=True)
+
+
+def promote(spark: SparkSession, ledger: DataFrame, root: str, **settings) -> DataFrame:
+    """Train on the older ledger rows and publish below ``root`` only if the new model beats the live one.
+
+    Both are judged on the newest 30 % of the rows: the live model by its stored scores, the new one by its own.
+    The new one must have the higher ROC AUC; otherwise no bundle is written and the current one stays.
+    """
+    split = split_newest(ledger)
+    bundle = train_on_split(split, **settings)
+    newest = split.where("is_test")
+    judged = ["has_cbk", F.col("fraud_probability").alias("p"), "predicted_class"]
+    n_train = split.where("NOT is_test").count()
+    live = test_metrics(ledger.join(newest.select("transaction_id"), "transaction_id", "left_semi").select(*judged), n_train)
+    new = test_metrics(bundle.score(newest).select(*judged).checkpoint(eager=True), n_train)
+    better = None not in (live["roc_auc"], new["roc_auc"]) and new["roc_auc"] > live["roc_auc"]
+    if better:
+        bundle.metrics = new
+        bundle.save(root)
+    columns = ["n_test", *RETRAIN_COLUMNS[2:]]
+    rows = [(name, *[found[c] for c in columns], publish)
+            for name, found, publish in (("live", live, False), ("new", new, better))]
+    return spark.createDataFrame(rows, "model string, test_rows long, test_positives long, roc_auc double, pr_auc double, "
+                                       "precision_1 double, recall_1 double, publish boolean")
+
+
 def published_bundle(spark: SparkSession, data_dir: str) -> models.Bundle:
     """The newest bundle trained on this ledger, training one first if there is none."""
     root = ledger_bundle_root(spark, data_dir)
@@ -99,6 +137,11 @@ def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "precision_1 double, recall_1 double")
 
 
+def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the older ledger rows; publish the model only if it beats the live one on the newest."""
+    return promote(spark, read_ledger(spark, data_dir), ledger_bundle_root(spark, data_dir))
+
+
 def score_payments(bundle: models.Bundle, tx: DataFrame) -> DataFrame:
     """Score one-row-per-payment input with a bundle, features from each account's own rows."""
     return bundle.score(models.raw_features(tx, bundle.feature_set))

@@ -4,6 +4,7 @@
 import pytest
 
 from chargewise.operators import metrics
+from chargewise.operators.health import weekly_health
 from chargewise.plans import evaluation as ev
 from chargewise.plans import monitoring as mon
 from tests.conftest import data_dir
@@ -20,6 +21,7 @@ CASES = [
     (ev.roc_auc, ev.ROC_AUC_SQL, None),
     (ev.precision_recall_curve, ev.PRECISION_RECALL_CURVE_SQL, ["threshold"]),
     (ev.pr_auc, ev.PR_AUC_SQL, None),
+    (ev.model_health, ev.MODEL_HEALTH_SQL, ["week_start"]),
 ]
 
 
@@ -55,3 +57,15 @@ def test_monitoring_payload_is_one_json_document(spark):
     assert sum(p["count"] for p in r.deny_rule_series) == totals["DenyRule"]
     minutes = [p["minute"] for p in r.approve_series]
     assert minutes == sorted(minutes)
+
+
+def test_weekly_health_on_a_hand_worked_example(spark):
+    """The second week lies three weeks after the first and has one label only."""
+    rows = [("2024-01-01", 0.9, True, True), ("2024-01-07", 0.9, False, True), ("2024-01-02", 0.1, False, False),
+            ("2024-01-22", 0.1, False, False), ("2024-01-28", 0.95, False, False)]
+    df = spark.createDataFrame(rows, "day string, fraud_probability double, has_cbk boolean, predicted_class boolean")
+    first, second = weekly_health(df.withColumn("transaction_date", df["day"].cast("timestamp"))).orderBy("week_start").collect()
+    assert (str(first.week_start), str(second.week_start)) == ("2024-01-01", "2024-01-22")
+    assert (first.roc_auc, first.precision, first.recall, first.score_shift) == (0.75, 0.5, 1.0, None)
+    assert (second.roc_auc, second.precision, second.recall) == (None, None, None)
+    assert second.score_shift == pytest.approx(0.5)

@@ -75,6 +75,24 @@ def test_feedback_replay_equals_a_plain_loop(spark, bundle):
         done.append(1 if p >= 0.65 else 0)
 
 
+@pytest.mark.parametrize("live_is_perfect", [True, False])
+def test_only_a_better_model_is_published(spark, bundle, live_is_perfect):
+    """The live scores are replaced by the labels themselves or by their opposite."""
+    ledger = read_ledger(spark, data_dir("sf0.001"))
+    right = F.col("has_cbk") == F.lit(live_is_perfect)
+    ledger = ledger.withColumns({"fraud_probability": right.cast("double"), "predicted_class": right})
+    root = fresh_dir(spark, "test-promotion")
+    current = models.Bundle(bundle.model, bundle.encoder).save(root)
+    live, new = training.promote(spark, ledger, root, rounds=3).orderBy("model").collect()
+    rows = ledger.toPandas().sort_values(["transaction_date", "transaction_id"])
+    newest = rows.tail(3 * len(rows) // 10)
+    assert live.test_rows == new.test_rows == len(newest)
+    assert live.test_positives == new.test_positives == newest["has_cbk"].sum()
+    assert live.roc_auc == float(live_is_perfect) and not live.publish
+    assert new.publish is not live_is_perfect
+    assert (models.latest_bundle(spark, root) == current) is live_is_perfect
+
+
 def test_soft_vote_is_the_mean(spark):
     out = ensemble.train_ensemble_vote(spark, data_dir("sf0.001"), forest_trees=10, forest_depth=5,
                                        boosted_rounds=5, logistic_iterations=20).toPandas()
