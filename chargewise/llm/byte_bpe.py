@@ -28,6 +28,7 @@ from .tables import map_batches, read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_TRANSITIONS = 400_000
 MAX_PIECES = 400_000
+STREAM_IDS = 1 << 14  # ids decoded at a time
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -140,6 +141,13 @@ class ByteBpe(dict):
             yield decoder.decode(self.decode_bytes(ids))
         yield decoder.decode(b"", True)
 
+    def decoded_digest(self, ids: np.ndarray) -> str:
+        """SHA-256 of the text that the ids stand for, decoded part by part."""
+        digest = hashlib.sha256()
+        for text in self.decode_stream(ids[k:k + STREAM_IDS] for k in range(0, len(ids), STREAM_IDS)):
+            digest.update(text.encode())
+        return digest.hexdigest()
+
 
 def worker_encoder(path: str, known: dict = {}) -> ByteBpe:
     """One encoder per rank file and Python worker."""
@@ -149,9 +157,10 @@ def worker_encoder(path: str, known: dict = {}) -> ByteBpe:
 
 
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per row: ``n_tokens`` and digests of the ids and of the bytes they decode to.
+    """Per row: ``n_tokens`` and digests of the ids and of the text that the streaming decoder makes of them.
 
-    The rank file must be readable on every executor. A null text is empty.
+    The rank file must be readable on every executor. A null text is empty. Columns other than ``doc_id`` and
+    ``text`` are ignored.
     """
     def run(batch: pa.RecordBatch) -> dict:
         coder, counts, ids_digests, text_digests = worker_encoder(ranks_path), [], [], []
@@ -159,7 +168,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
             ids = coder.encode(text.as_py() or "")
             counts.append(len(ids))
             ids_digests.append(hashlib.sha256(ids.tobytes()).hexdigest())
-            text_digests.append(hashlib.sha256(coder.decode_bytes(ids)).hexdigest())
+            text_digests.append(coder.decoded_digest(ids))
         return {"doc_id": batch["doc_id"], "n_tokens": counts, "ids_sha256": ids_digests,
                 "decoded_sha256": text_digests}
 

@@ -329,6 +329,19 @@ def test_bpe_equals_the_public_library():
         assert "".join(coder.decode_stream([ids[k:k + 1] for k in range(len(ids))])) == text
 
 
+def test_token_digests_of_texts_longer_than_a_decoded_part(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    public = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
+    texts = ["😀日本ЖÀ" * 9000, "", None, "word"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in byte_bpe.encode_documents(docs, path).collect():
+        text = texts[row["doc_id"]] or ""
+        ids = public.encode_ordinary(text)
+        assert row["n_tokens"] == len(ids)
+        assert row["ids_sha256"] == hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in ids)).hexdigest()
+        assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+
+
 @pytest.mark.parametrize("operator", [
     lambda docs, labels: quality_rules.apply_quality_rules(docs, labels),
     lambda docs, labels: fluency.classify_fluency(docs, labels),
