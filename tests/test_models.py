@@ -145,6 +145,16 @@ def test_attributions_are_shapley_values():
     assert np.allclose(forest.shap(x, 5), want, atol=1e-12)
 
 
+def test_tabulated_attributions_equal_those_computed_per_row():
+    rng = np.random.default_rng(5)
+    for depth, tabulated in ((0, True), (3, True), (7, False)):
+        forest = _random_tree(rng, depth=depth, features=5)
+        x = np.vstack([rng.normal(size=(200, 5)), np.repeat(forest.threshold[0, :7, None], 5, axis=1)])
+        tables = forest.cell_tables()
+        assert (tables[0] is not None) is tabulated
+        assert np.allclose(forest.shap(x, 5, tables), forest.shap(x, 5), atol=1e-12)
+
+
 def test_a_tree_may_split_on_many_features():
     rng = np.random.default_rng(4)
     forest = _random_tree(rng, depth=14, features=14)
