@@ -225,6 +225,21 @@ def typical_spread() -> Column:
     return F.sqrt(1 / F.col("n_grams") + F.lit(1 / OWN_STYLE))
 
 
+def language_thresholds(judges: DataFrame, quantile: float, value: str = "perplexity",
+                        *kept: str) -> tuple[DataFrame, float | None]:
+    """The ``quantile`` of ``value`` per language (as ``_lang`` and ``threshold``) and over all languages.
+
+    Few documents say little about a high quantile. With fewer than ``JUDGES`` of them, a
+    language takes the higher of the two. ``kept`` names columns that are the same for all rows of a language.
+    """
+    limit = F.percentile_approx(value, F.lit(quantile), F.lit(10_000)).alias("threshold")
+    overall = judges.agg(limit).first()["threshold"]
+    own = judges.groupBy(F.col("lang").alias("_lang"), *kept).agg(limit, F.count("*").alias("_judges"))
+    higher = F.greatest("threshold", F.lit(overall).cast("double"))
+    threshold = F.when(F.col("_judges") < JUDGES, higher).otherwise(F.col("threshold"))
+    return own.select("_lang", *kept, threshold.alias("threshold")), overall
+
+
 def language_limits(judges: DataFrame, quantile: float) -> tuple[DataFrame, float | None, float | None]:
     """What is usual per language (columns ``_lang``, ``centre`` and ``limit``), and centre and limit over all languages.
 
@@ -238,20 +253,15 @@ def language_limits(judges: DataFrame, quantile: float) -> tuple[DataFrame, floa
     def at(value: Column, part: float) -> Column:
         return F.percentile_approx(value, F.lit(part), F.lit(10_000))
 
-    def distance(centre: Column) -> Column:
-        return at((level - centre) / typical_spread(), quantile)
-
     middle = judges.agg(at(level, 0.5)).first()[0]
-    overall = judges.agg(distance(F.lit(middle).cast("double"))).first()[0]
+    overall = judges.agg(at((level - F.lit(middle).cast("double")) / typical_spread(), quantile)).first()[0]
     centres = judges.groupBy(F.col("lang").alias("_lang")).agg(at(level, 0.5).alias("_own"), F.count("*").alias("_judges"))
     centres = centres.select("_lang", "_judges", F.when(
         F.col("_judges") * 10 < JUDGES, F.greatest("_own", F.lit(middle).cast("double"))).otherwise(F.col("_own")).alias("centre"))
-    placed = judges.join(if_small(centres), F.col("lang") == F.col("_lang"))
-    pooled = placed.agg(distance(F.col("centre"))).first()[0]
-    limits = placed.groupBy("_lang", "_judges", "centre").agg(distance(F.col("centre")).alias("limit"))
-    higher = F.greatest("limit", F.lit(pooled).cast("double"))
-    return (limits.select("_lang", "centre", F.when(F.col("_judges") < JUDGES, higher).otherwise(F.col("limit")).alias("limit")),
-            middle, overall)
+    placed = judges.join(if_small(centres), F.col("lang") == F.col("_lang")).drop("_lang")
+    placed = placed.withColumn("distance", (level - F.col("centre")) / typical_spread())
+    limits, _ = language_thresholds(placed, quantile, "distance", "centre")
+    return limits.withColumnRenamed("threshold", "limit"), middle, overall
 
 
 def classify_fluency(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
