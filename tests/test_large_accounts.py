@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from chargewise.operators.screening import screen
 from chargewise.operators.features import prepare, whole_account_features
 from chargewise.operators.large_accounts import behavioural_features
 from chargewise.schema import PAYMENT_SCHEMA
@@ -31,3 +32,10 @@ def test_ties_and_missing_values(spark, step):
     rows = [(i, i % 4, 1 + i // 70, f"card{i % 3}", datetime(2024, 3, 1) + timedelta(seconds=step * (i // 3)),
              amounts[i * i % 8], None if i % 5 else i % 2, (None, True, False)[i % 3]) for i in range(100)]
     assert_blocks_change_nothing(spark.createDataFrame(rows, PAYMENT_SCHEMA), block=10)
+
+
+def test_screening_of_large_keys_equals_that_of_small_ones(spark):
+    tx = payments(spark, data_dir("sf0.001"))
+    whole, sliced = screen(tx), screen(tx, large=10)
+    assert whole.count() == sliced.count() and whole.where("detected_fraud").count() > 0
+    assert whole.exceptAll(sliced).count() == 0

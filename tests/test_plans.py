@@ -41,3 +41,12 @@ def test_no_single_partition_exchange_for_codes_or_split(spark):
     for df in (preparation.category_codes(spark, data_dir("sf0.001")),
                preparation.train_test_split(spark, data_dir("sf0.001"))):
         assert "SinglePartition" not in plan(df)
+
+
+def exchanges(df) -> int:
+    return len(re.findall(r"Exchange hashpartitioning", plan(df)))
+
+
+def test_screening_shuffles_payments_once_per_card_and_account(spark):
+    """Beside these two, the joins that add the reasons by payment id need at most three."""
+    assert exchanges(detection.screen_transactions(spark, data_dir("sf0.001"))) <= 5
