@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from chargewise.plans import detection, preparation, profiling, rules
 from tests.conftest import data_dir
 
@@ -47,6 +49,7 @@ def exchanges(df) -> int:
     return len(re.findall(r"Exchange hashpartitioning", plan(df)))
 
 
-def test_screening_shuffles_payments_once_per_card_and_account(spark):
-    """Beside these two, the joins that add the reasons by payment id need at most three."""
-    assert exchanges(detection.screen_transactions(spark, data_dir("sf0.001"))) <= 5
+@pytest.mark.parametrize("job,others", [(detection.screen_transactions, 3), (detection.screening_breakdown, 4)])
+def test_screening_shuffles_payments_once_per_card_and_account(spark, job, others):
+    """Beside these two, the joins that add the reasons by payment id need at most three shuffles, and counting one."""
+    assert exchanges(job(spark, data_dir("sf0.001"))) <= 2 + others
