@@ -22,13 +22,16 @@ def fit_codes(df: DataFrame, cols: list[str]) -> DataFrame:
     return ordered_positions(values, "column_name", "value", "code").select("column_name", "value", "code")
 
 
-def apply_codes(df: DataFrame, codes: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace each category column by its code; values the codes never saw get 0."""
+def apply_codes(df: DataFrame, codes: DataFrame, cols: list[str], prefix: str = "") -> DataFrame:
+    """Put each category column's code in the column ``{prefix}{name}``, by default in its own place.
+
+    Values the codes never saw get 0.
+    """
     out = df
     for c in cols:
         vocab = codes.where(F.col("column_name") == c).select(F.col("value").alias("_v"), F.col("code").alias("_c"))
         out = (out.withColumn("_v", category_text(c)).join(vocab, "_v", "left")
-               .withColumn(c, F.coalesce(F.col("_c"), F.lit(0)).cast("long")).drop("_v", "_c"))
+               .withColumn(f"{prefix}{c}", F.coalesce(F.col("_c"), F.lit(0)).cast("long")).drop("_v", "_c"))
     return out
 
 

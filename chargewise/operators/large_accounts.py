@@ -32,16 +32,17 @@ TAIL = 9  # earlier payments that the amount trend looks back to
 PARTS = 16  # tasks that share the payments of one amount block
 
 
-def behavioural_features(tx: DataFrame, block: int = BLOCK) -> DataFrame:
+def behavioural_features(tx: DataFrame, block: int = BLOCK, accounts: DataFrame | None = None) -> DataFrame:
     """Every training feature of every payment, with raw category columns.
 
     Accounts of up to ``block`` payments are handled whole, larger ones in blocks.
+    Where ``tx`` is costly to derive, ``accounts`` gives the same payments in a cheaper form to find the large accounts.
     """
     if block <= TAIL:
         raise ValueError(f"a block must hold more than {TAIL} payments")
     shared_dir(tx.sparkSession)
     p = feat.prepare(tx)
-    large = (p.groupBy("user_id").agg(F.count("*").alias("_size"), F.avg("x").alias("_mid"))
+    large = ((p if accounts is None else feat.prepare(accounts)).groupBy("user_id").agg(F.count("*").alias("_size"), F.avg("x").alias("_mid"))
              .where(F.col("_size") > block).checkpoint())
     if large.isEmpty():
         return feat.whole_account_features(p)

@@ -36,18 +36,18 @@ def scaled_columns(names: list[str]) -> list[str]:
     return [n for n in names if n not in UNSCALED_FEATURES]
 
 
-def raw_features(tx: DataFrame, feature_set: str = "boosted") -> DataFrame:
+def raw_features(tx: DataFrame, feature_set: str = "boosted", *kept: str, accounts: DataFrame | None = None) -> DataFrame:
     """Behavioural features with raw category columns; ``transaction_amount`` is the log amount.
 
     Numeric features that are NULL, NaN or infinite (a log of a negative
     amount, a ratio without history) become 0, as trees and the scaler need
-    finite inputs.
+    finite inputs. Columns of ``tx`` named in ``kept`` are passed on; for ``accounts`` see ``behavioural_features``.
     """
     names = FEATURE_SETS[feature_set]
-    f = behavioural_features(tx)
+    f = behavioural_features(tx, accounts=accounts)
     f = f.withColumn("transaction_amount", F.col("x"))
     clean = {n: zero_if_not_finite(F.col(n).cast("double")) for n in names if n not in CATEGORY_FEATURES}
-    return f.withColumns(clean).select("transaction_id", "has_cbk", *[c for c in names])
+    return f.withColumns(clean).select("transaction_id", "has_cbk", *names, *kept)
 
 
 @dataclass

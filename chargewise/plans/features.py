@@ -13,6 +13,7 @@ from chargewise.operators.models import FEATURE_SETS, raw_features
 from chargewise.operators.serving import serving_features as decision_time
 from chargewise.plans.intake import undecided_payments
 from chargewise.schema import CATEGORY_FEATURES
+from chargewise.session import fresh_dir
 from chargewise.sources.tables import PAYMENTS_SQL, payments, read_ledger
 
 
@@ -63,9 +64,14 @@ def feature_matrix(tx: DataFrame, feature_set: str) -> DataFrame:
     fitted on the rows given; ``transaction_amount`` is the log amount.
     """
     names = FEATURE_SETS[feature_set]
-    f = raw_features(tx, feature_set)
-    coded = apply_codes(f, fit_codes(f, CATEGORY_FEATURES), CATEGORY_FEATURES)
-    return coded.select("transaction_id", *[F.col(n).cast("double").alias(n) for n in names], "has_cbk")
+    folder = fresh_dir(tx.sparkSession, "payments")
+    tx.write.parquet(folder)
+    rows = tx.sparkSession.read.parquet(folder)
+    # Codes join the payments, which are much narrower than their features.
+    coded = apply_codes(rows, fit_codes(rows, CATEGORY_FEATURES), CATEGORY_FEATURES, "code_")
+    f = raw_features(coded, feature_set, *[f"code_{c}" for c in CATEGORY_FEATURES], accounts=rows)
+    values = [F.col(f"code_{n}" if n in CATEGORY_FEATURES else n).cast("double").alias(n) for n in names]
+    return f.select("transaction_id", *values, "has_cbk")
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from chargewise.plans import detection, preparation, profiling, rules
+from chargewise.plans import detection, features, preparation, profiling, rules
 from tests.conftest import data_dir
 
 
@@ -53,3 +53,8 @@ def exchanges(df) -> int:
 def test_screening_shuffles_payments_once_per_card_and_account(spark, job, others):
     """Beside these two, the joins that add the reasons by payment id need at most three shuffles, and counting one."""
     assert exchanges(job(spark, data_dir("sf0.001"))) <= 2 + others
+
+
+def test_category_codes_join_payments_before_their_features(spark):
+    p = plan(features.training_features(spark, data_dir("sf0.001")))
+    assert "Join" in p and p.index("Window") < p.index("Join")  # the plan names its last step first
