@@ -55,6 +55,7 @@ def test_screening_shuffles_payments_once_per_card_and_account(spark, job, other
     assert exchanges(job(spark, data_dir("sf0.001"))) <= 2 + others
 
 
-def test_category_codes_join_payments_before_their_features(spark):
-    p = plan(features.training_features(spark, data_dir("sf0.001")))
+@pytest.mark.parametrize("job", [features.training_features, features.ensemble_features])
+def test_category_codes_join_payments_before_their_features(spark, job):
+    p = plan(job(spark, data_dir("sf0.001")))
     assert "Join" in p and p.index("Window") < p.index("Join")  # the plan names its last step first
