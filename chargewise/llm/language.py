@@ -27,7 +27,7 @@ TRAINING_ROWS, LEAST_ROWS = 4_000, 100
 SPAN_CHARS = 400
 SEGMENT_WORDS, SEGMENTS = 8, 4
 STEPS, RATE = 60, 0.3
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20  # a slice takes about 50 times its size while it is judged
 _PLAIN = np.where(SPACE, np.uint8(32), LOWER)
 # Thai to Burmese, Khmer, Tai Le to New Tai Lue, Tai Tham, Chinese and Japanese with their full-width forms.
 UNSPACED = ((0xE00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x2E80, 0x312F), (0x3190, 0x9FFF),
